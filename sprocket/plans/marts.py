@@ -88,9 +88,10 @@ def dim_territory(territories: DataFrame) -> DataFrame:
         F.col("salesterritorykey").cast("int").alias("territory_key"), "region", "country", "continent")
 
 
-def price_lines(stg_sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach the product's current price and cost and derive the line measures."""
-    priced = lookup_join(stg_sales, products, "product_key", ["product_price", "product_cost"])
+def price_lines(stg_sales: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Attach the product's current price and cost (and any ``extra`` product
+    attributes, in the same single join) and derive the line measures."""
+    priced = lookup_join(stg_sales, products, "product_key", ["product_price", "product_cost", *extra])
     revenue = measures.line_revenue("order_quantity", "product_price")
     cost = measures.line_revenue("order_quantity", "product_cost")
     return (
@@ -100,15 +101,20 @@ def price_lines(stg_sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def fct_sales(stg_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One row per order line with price, cost, revenue, cost, profit and margin."""
-    priced = price_lines(stg_sales, dim_product)
+def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order line with price, cost, revenue, cost, profit and margin.
+
+    ``extra`` names dimension attributes to carry along (after the fact's own
+    columns), so reports that need them do not join the dimension twice.
+    """
+    priced = price_lines(stg_sales, dim_product, extra)
     return priced.select(
         "order_number", "order_line_item", "product_key", "customer_key", "territory_key", "order_date",
         dates.date_key("order_date").cast("int").alias("order_date_key"),
         "stock_date", "order_quantity", "product_price", "product_cost",
         "order_line_revenue", "order_line_cost", "order_line_profit",
         measures.margin_pct("order_line_profit", "order_line_revenue", "decimal(18,2)").alias("profit_margin_pct"),
+        *extra,
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sprocket.plans import marts, staging
 from sprocket.sources.schemas import SALES_SHARDS
@@ -73,6 +74,21 @@ class Models:
     def fct_sales(self) -> DataFrame:
         return marts.fct_sales(self.stg_sales, self.dim_product)
 
+    def sales_with(self, *product_attrs: str) -> DataFrame:
+        """The sales fact plus dim_product attributes, priced in one join.
+
+        A ``product_known`` flag tells lines of catalogued products from lines
+        whose product key matches no product.
+        """
+        dim = self.dim_product.withColumn("product_known", F.lit(True))
+        out = marts.fct_sales(self.stg_sales, dim, tuple(product_attrs) + ("product_known",))
+        return out.withColumn("product_known", F.coalesce("product_known", F.lit(False)))
+
+    @cached_property
+    def customers_once(self) -> DataFrame:
+        """dim_customer with one row per customer key (repeated rows are copies)."""
+        return self.dim_customer.dropDuplicates(["customer_key"])
+
     @cached_property
     def fct_returns(self) -> DataFrame:
         return marts.fct_returns(self.stg_return, self.dim_product)

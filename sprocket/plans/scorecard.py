@@ -119,11 +119,6 @@ def headline_kpis(fct_sales: DataFrame) -> DataFrame:
 
 # Jobs over a folder of raw tables --------------------------------------------
 
-def fct_kpi_master_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Models.at(spark, base_dir)
-    return fct_kpi_master(m.fct_sales, m.fct_returns)
-
-
 def headline_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return headline_kpis(Models.at(spark, base_dir).fct_sales)
 
