@@ -7,15 +7,23 @@ model) are built from these, so each rule is stated once in SQL form.
 from __future__ import annotations
 
 
-def duck_date(expr: str) -> str:
-    """The date-text rule in DuckDB SQL."""
+def duck_iso(expr: str) -> str:
+    """Trimmed year-month-day text with a four-digit year as a date, else NULL."""
     t = f"trim({expr})"
-    return (
-        f"coalesce(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
-        f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END, "
-        f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
-        f"THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END)"
-    )
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)")
+
+
+def duck_us(expr: str) -> str:
+    """Trimmed month/day/year text with a four-digit year as a date, else NULL."""
+    t = f"trim({expr})"
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END)")
+
+
+def duck_date(expr: str) -> str:
+    """The date-text rule in DuckDB SQL: ISO first, then US, else NULL."""
+    return f"coalesce({duck_iso(expr)}, {duck_us(expr)})"
 
 
 def duck_key(expr: str) -> str:

@@ -137,7 +137,7 @@ FROM fct_sales GROUP BY customer_key
 
 # Written in the join-back form: lifetime revenue attached to every line,
 # then averaged over the lines, which checks the weighted rewrite above.
-FCT_KPI_MASTER_SQL = with_warehouse(f"""
+KPI_CTES = f"""
 , lt AS (SELECT customer_key, count(DISTINCT order_number) AS lo, sum(order_line_revenue) AS lr
          FROM fct_sales WHERE customer_key IS NOT NULL GROUP BY customer_key),
 t AS (SELECT min(order_date) AS s, max(order_date) AS e, count(DISTINCT order_number) AS o, count(*) AS l,
@@ -146,8 +146,8 @@ t AS (SELECT min(order_date) AS s, max(order_date) AS e, count(DISTINCT order_nu
       FROM fct_sales),
 rt AS (SELECT sum(return_quantity) AS ru, sum(return_value) AS rv FROM fct_returns),
 lw AS (SELECT sum(lt.lr) AS ltv_num, count(lt.lr) AS ltv_den FROM fct_sales f JOIN lt ON f.customer_key = lt.customer_key),
-rp AS (SELECT count(*) FILTER (WHERE lo > 1) AS rep, count(*) FILTER (WHERE lo = 1) AS one FROM lt)
-SELECT s AS data_start_date, e AS data_end_date, CAST(e - s AS INTEGER) AS data_span_days,
+rp AS (SELECT count(*) FILTER (WHERE lo > 1) AS rep, count(*) FILTER (WHERE lo = 1) AS one FROM lt),
+fct_kpi_master AS (SELECT s AS data_start_date, e AS data_end_date, CAST(e - s AS INTEGER) AS data_span_days,
   CAST(o AS BIGINT) AS total_orders, CAST(l AS BIGINT) AS total_line_items, CAST(u AS BIGINT) AS total_units_sold,
   CAST(n AS BIGINT) AS total_unique_customers, CAST(r AS DECIMAL(38,2)) AS total_gross_revenue,
   {duck_ratio('r', 'o', 1, 2, 0)} AS avg_order_value,
@@ -164,8 +164,11 @@ SELECT s AS data_start_date, e AS data_end_date, CAST(e - s AS INTEGER) AS data_
   CAST(rep AS BIGINT) AS repeat_customers, CAST(one AS BIGINT) AS one_time_customers,
   {duck_ratio('rep', 'n', 100, 0, 0)} AS repeat_customer_rate_pct,
   {duck_ratio('ltv_num', 'ltv_den', 1, 2, 0)} AS avg_customer_ltv
-FROM t, rt, lw, rp
-""")
+FROM t, rt, lw, rp)
+"""
+
+FCT_KPI_MASTER_SQL = with_warehouse(KPI_CTES + "SELECT * FROM fct_kpi_master")
+
 
 HEADLINE_KPIS_SQL = with_warehouse(f"""
 , t AS (SELECT count(DISTINCT order_number) AS o, sum(order_line_revenue) AS r, sum(order_line_profit) AS p
