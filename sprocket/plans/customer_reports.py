@@ -20,7 +20,7 @@ from sprocket.operators.relational import attach_totals
 from sprocket.plans.duck import duck_date_key, duck_ratio
 from sprocket.plans.marts import with_warehouse
 from sprocket.plans.models import Models
-from sprocket.plans.scorecard import customer_lifetime
+from sprocket.plans.scorecard import KPI_CTES, customer_lifetime, fct_kpi_master
 
 M38 = "decimal(38,2)"
 AGE_EDGES = (25, 35, 45, 55, 65)
@@ -283,7 +283,6 @@ def buyer_age_at_purchase_job(spark, base_dir):
 
 
 def kpi_reconciliation_job(spark, base_dir):
-    from sprocket.plans.scorecard import fct_kpi_master
     m = _m(spark, base_dir)
     return kpi_reconciliation(fct_kpi_master(m.fct_sales, m.fct_returns), customer_lifetime(m.fct_sales))
 
@@ -411,3 +410,11 @@ SELECT age_band, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT order_nu
   CAST(count(DISTINCT customer_key) AS BIGINT) AS customers, CAST(sum(order_line_revenue) AS DECIMAL(38,2)) AS revenue
 FROM x GROUP BY 1
 """)
+
+KPI_RECONCILIATION_SQL = with_warehouse(KPI_CTES + f"""
+, lt2 AS (SELECT customer_key, CAST(sum(order_line_revenue) AS DECIMAL(38,2)) AS r FROM fct_sales
+          WHERE customer_key IS NOT NULL GROUP BY 1),
+mean AS (SELECT {duck_ratio('sum(r)', 'count(*)', 1, 2, 0)} AS customer_mean_ltv FROM lt2 WHERE r IS NOT NULL)
+SELECT avg_customer_ltv, avg_revenue_per_customer, customer_mean_ltv,
+  CAST(avg_customer_ltv - customer_mean_ltv AS DECIMAL(38,2)) AS ltv_gap FROM fct_kpi_master, mean
+""")
