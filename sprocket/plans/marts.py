@@ -62,8 +62,9 @@ def dim_date(stg_calendar: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(stg_product: DataFrame, subcategory: DataFrame, category: DataFrame) -> DataFrame:
-    """Products with subcategory and category names flattened in (left joins)."""
+def product_hierarchy(subcategory: DataFrame, category: DataFrame) -> DataFrame:
+    """Subcategory key -> subcategory and category names (a left join of two
+    small fixed tables; a NULL or unknown category key gives a NULL name)."""
     sub = subcategory.select(
         F.col("productsubcategorykey").alias("_sub_key"),
         F.col("subcategoryname").alias("product_subcategory"),
@@ -71,10 +72,22 @@ def dim_product(stg_product: DataFrame, subcategory: DataFrame, category: DataFr
     )
     cat = category.select(F.col("productcategorykey").alias("_cat_key2"),
                           F.col("categoryname").alias("product_category"))
-    joined = (
-        stg_product.join(sub, stg_product["product_subcategory_key"] == sub["_sub_key"], "left")
-        .join(cat, F.col("_cat_key") == cat["_cat_key2"], "left")
-    )
+    return sub.join(cat, sub["_cat_key"] == cat["_cat_key2"], "left").select(
+        "_sub_key", "product_subcategory", "product_category")
+
+
+def attach_hierarchy(df: DataFrame, hierarchy: DataFrame, key: str = "product_subcategory_key") -> DataFrame:
+    """Add product_subcategory and product_category by the subcategory key."""
+    return df.join(hierarchy, df[key] == hierarchy["_sub_key"], "left").drop("_sub_key")
+
+
+def dim_product(stg_product: DataFrame, subcategory: DataFrame, category: DataFrame) -> DataFrame:
+    """Products with subcategory and category names flattened in (left joins).
+
+    The two name tables are joined to each other first and then to the
+    products, so the products meet one small lookup table.
+    """
+    joined = attach_hierarchy(stg_product, product_hierarchy(subcategory, category))
     return joined.select(
         "product_key", "product_sku", "product_name", "model_name", "product_description",
         "product_color", "product_size", "product_style", "product_cost", "product_price",

@@ -63,25 +63,43 @@ class Models:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return marts.dim_product(self.stg_product, self.raw.table("product_subcategory"),
-                                 self.raw.table("product_category"))
+        return marts.attach_hierarchy(self.stg_product, self.product_hierarchy).select(
+            "product_key", "product_sku", "product_name", "model_name", "product_description",
+            "product_color", "product_size", "product_style", "product_cost", "product_price",
+            "product_subcategory", "product_category")
 
     @cached_property
     def dim_territory(self) -> DataFrame:
         return marts.dim_territory(self.raw.table("territories"))
 
+    @cached_property
+    def product_hierarchy(self) -> DataFrame:
+        return marts.product_hierarchy(self.raw.table("product_subcategory"), self.raw.table("product_category"))
+
     @cached_property
     def fct_sales(self) -> DataFrame:
-        return marts.fct_sales(self.stg_sales, self.dim_product)
+        # Prices come from the cleaned products directly: a single scan whose
+        # size Spark can estimate, so the lookup is broadcast while the
+        # catalogue is small and shuffled (with skew splitting) once it is not.
+        return marts.fct_sales(self.stg_sales, self.stg_product)
 
     def sales_with(self, *product_attrs: str) -> DataFrame:
-        """The sales fact plus dim_product attributes, priced in one join.
+        """The sales fact plus dim_product attributes, priced in the same join.
 
-        A ``product_known`` flag tells lines of catalogued products from lines
-        whose product key matches no product.
+        Hierarchy names (product_subcategory, product_category) come from a
+        second lookup on the small subcategory table. A ``product_known``
+        flag tells lines of catalogued products from lines whose product key
+        matches no product.
         """
-        dim = self.dim_product.withColumn("product_known", F.lit(True))
-        out = marts.fct_sales(self.stg_sales, dim, tuple(product_attrs) + ("product_known",))
+        hier = {"product_subcategory", "product_category"}
+        own = tuple(a for a in product_attrs if a not in hier)
+        wanted = tuple(a for a in product_attrs if a in hier)
+        lookup = self.stg_product.withColumn("product_known", F.lit(True))
+        extra = own + ("product_known",) + (("product_subcategory_key",) if wanted else ())
+        out = marts.fct_sales(self.stg_sales, lookup, extra)
+        if wanted:
+            out = marts.attach_hierarchy(out, self.product_hierarchy.select("_sub_key", *wanted))
+            out = out.drop("product_subcategory_key")
         return out.withColumn("product_known", F.coalesce("product_known", F.lit(False)))
 
     @cached_property
@@ -91,4 +109,4 @@ class Models:
 
     @cached_property
     def fct_returns(self) -> DataFrame:
-        return marts.fct_returns(self.stg_return, self.dim_product)
+        return marts.fct_returns(self.stg_return, self.stg_product)

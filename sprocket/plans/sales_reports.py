@@ -451,8 +451,8 @@ def dormant_products(dim_product: DataFrame, stg_sales: DataFrame) -> DataFrame:
         "product_key", "product_name", "product_category", "product_price")
 
 
-def monthly_returns(returns: DataFrame, dim_product: DataFrame) -> DataFrame:
-    known = dim_product.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_known"))
+def monthly_returns(returns: DataFrame, products: DataFrame) -> DataFrame:
+    known = products.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_known"))
     r = returns.join(known, returns["product_key"] == known["_pk"], "left")
     return r.groupBy(dates.month_start("return_date").alias("month")).agg(
         F.count(F.lit(1)).alias("returns"), F.sum("return_quantity").cast("bigint").alias("units"),
@@ -591,7 +591,7 @@ def dormant_products_job(spark, base_dir):
 
 def monthly_returns_job(spark, base_dir):
     m = _m(spark, base_dir)
-    return monthly_returns(m.fct_returns, m.dim_product)
+    return monthly_returns(m.fct_returns, m.stg_product)
 
 
 # Reference statements (DuckDB) ---------------------------------------------------
