@@ -72,6 +72,29 @@ def margin_pct(profit: ColumnOrName, revenue: ColumnOrName, type_: str = WIDE_MO
     return exact_ratio(profit, revenue, factor=100, num_scale=2, den_scale=2).cast(type_)
 
 
+def line_margin_pct(qty: ColumnOrName, price: ColumnOrName, cost: ColumnOrName,
+                    type_: str = MONEY) -> Column:
+    """100 x (qty x (price - cost)) / (qty x price) to 2 places, halves away from zero.
+
+    The same value as ``margin_pct`` of the line's revenue and profit, but
+    computed on 64-bit cents while the line is below a billion: exact there,
+    since every intermediate stays under 2**53, and far cheaper per row than
+    38-digit decimal arithmetic. Larger lines take the decimal path.
+    """
+    q, p, c = _col(qty), _col(price), _col(cost)
+    small = (F.abs(q.cast("double") * p.cast("double")) < 1e9) & (F.abs(q.cast("double") * c.cast("double")) < 1e9)
+    pc = F.round(p.cast("double") * 100).cast("long")
+    cc = F.round(c.cast("double") * 100).cast("long")
+    rev = q.cast("long") * pc
+    prof = q.cast("long") * (pc - cc)
+    x = (F.abs(prof) * 20000 + F.abs(rev)).cast("double")
+    y = (F.abs(rev) * 2).cast("double")
+    hundredths = ((x - x % y) / y) * F.when((prof < 0) != (rev < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
+    fast = (hundredths / 100).cast(type_)
+    exact = margin_pct(line_profit(line_revenue(q, p), line_revenue(q, c)), line_revenue(q, p), type_)
+    return F.when(rev.isNull() | (rev == 0), F.lit(None).cast(type_)).when(small, fast).otherwise(exact)
+
+
 def safe_divide(num: ColumnOrName, den: ColumnOrName) -> Column:
     """num / NULLIF(den, 0) (not rounded)."""
     return F.try_divide(_col(num), F.nullif(_col(den), F.lit(0)))

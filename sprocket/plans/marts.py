@@ -126,7 +126,7 @@ def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ..
         dates.date_key("order_date").cast("int").alias("order_date_key"),
         "stock_date", "order_quantity", "product_price", "product_cost",
         "order_line_revenue", "order_line_cost", "order_line_profit",
-        measures.margin_pct("order_line_profit", "order_line_revenue", "decimal(18,2)").alias("profit_margin_pct"),
+        measures.line_margin_pct("order_quantity", "product_price", "product_cost").alias("profit_margin_pct"),
         *extra,
     )
 

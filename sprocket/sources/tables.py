@@ -32,6 +32,21 @@ def union_shards(*shards: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, shards)
 
 
+def balance_input(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned scan over all cores before per-row work.
+
+    A scan yields one task per file split; a few large unsplittable files
+    would leave most cores idle through the per-row cleaning that follows.
+    Only when the scan has fewer partitions than the cluster's default
+    parallelism are rows redistributed (round robin); a scan of many files
+    is left alone, so there is no extra shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_sales_shards(
     spark: SparkSession,
     base_dir: str,
@@ -49,7 +64,7 @@ def read_sales_shards(
         if tag_column:
             df = df.withColumn(tag_column, F.lit(name))
         parts.append(df)
-    return union_shards(*parts)
+    return balance_input(union_shards(*parts))
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -68,7 +83,11 @@ class RawTables:
         self.sales_shards = tuple(sales_shards)
 
     def table(self, name: str) -> DataFrame:
-        return source_scan(self.spark, self.base_dir, name)
+        df = source_scan(self.spark, self.base_dir, name)
+        # Customers and sales lines carry the heavy per-row cleaning.
+        if name == "customers" or name.startswith("sales_"):
+            df = balance_input(df)
+        return df
 
     def sales(self, tag_column: str | None = None) -> DataFrame:
         return read_sales_shards(self.spark, self.base_dir, self.sales_shards, tag_column)
