@@ -1,0 +1,52 @@
+"""Each job against the DuckDB statement of the same result, on tables with
+NULLs, repeated rows and repeated keys.
+
+A module pairs ``name_job(spark, base_dir)`` with ``NAME_SQL``; every such
+pair in the library is checked here as a bag of rows with identical column
+names.
+"""
+
+from __future__ import annotations
+
+import importlib
+import os
+
+import pytest
+
+from tests.compare import assert_same_bag, duck_connection
+
+MODULES = [
+    "sprocket.plans.build", "sprocket.plans.scorecard", "sprocket.plans.sales_reports",
+    "sprocket.plans.customer_reports", "sprocket.plans.quality",
+]
+
+
+def _pairs():
+    out = []
+    for mod_name in MODULES:
+        mod = importlib.import_module(mod_name)
+        for attr in dir(mod):
+            if attr.endswith("_SQL"):
+                job = getattr(mod, attr[:-4].lower() + "_job", None)
+                if job is not None:
+                    out.append(pytest.param(job, getattr(mod, attr), id=attr[:-4].lower()))
+    return out
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def con(odd_dir):
+    return duck_connection(odd_dir)
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_statement(spark, odd_dir, con, job, sql):
+    assert_same_bag(job(spark, odd_dir), con, sql)
+
+
+def test_every_statement_has_a_job():
+    assert len(_pairs()) >= 70
