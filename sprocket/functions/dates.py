@@ -70,6 +70,23 @@ def week_of_year(c: ColumnOrName) -> Column:
     return (F.floor((F.dayofyear(d) + F.dayofweek(jan1) - 2) / 7) + 1).cast("int")
 
 
+def day_of_week(c: ColumnOrName) -> Column:
+    """Weekday number, Sunday 1 to Saturday 7."""
+    return F.dayofweek(_col(c))
+
+
+def date_parts(c: ColumnOrName) -> dict[str, Column]:
+    """Calendar year, month number and quarter of a date."""
+    d = _col(c)
+    return {"year": F.year(d), "month_number": F.month(d), "quarter": F.quarter(d)}
+
+
+def date_names(c: ColumnOrName) -> dict[str, Column]:
+    """Full English month and weekday names ('July', 'Friday')."""
+    d = _col(c)
+    return {"month_name": F.date_format(d, "MMMM"), "day_name": F.date_format(d, "EEEE")}
+
+
 def weekend_flag(c: ColumnOrName) -> Column:
     """1 on Saturday or Sunday, else 0 (a NULL date gives 0)."""
     return F.when(F.dayofweek(_col(c)).isin(1, 7), F.lit(1)).otherwise(F.lit(0))

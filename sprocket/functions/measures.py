@@ -67,6 +67,13 @@ def line_profit(revenue: ColumnOrName, cost: ColumnOrName) -> Column:
     return (_col(revenue) - _col(cost)).cast("decimal(30,2)")
 
 
+def line_measures(qty: ColumnOrName, price: ColumnOrName, cost: ColumnOrName) -> dict[str, Column]:
+    """Exact revenue, cost and profit of a line; NULL inputs give NULL."""
+    revenue = line_revenue(qty, price)
+    cost_ = line_revenue(qty, cost)
+    return {"revenue": revenue, "cost": cost_, "profit": line_profit(revenue, cost_)}
+
+
 def margin_pct(profit: ColumnOrName, revenue: ColumnOrName, type_: str = WIDE_MONEY) -> Column:
     """100 x profit / revenue to 2 places; NULL when revenue is 0 or NULL."""
     return exact_ratio(profit, revenue, factor=100, num_scale=2, den_scale=2).cast(type_)
@@ -100,6 +107,11 @@ def safe_divide(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(_col(num), F.nullif(_col(den), F.lit(0)))
 
 
+def count_ratio(num: ColumnOrName, den: ColumnOrName, factor: int = 1) -> Column:
+    """factor x num / den of two counts, exact to 2 places; NULL on a zero denominator."""
+    return exact_ratio(num, den, factor=factor)
+
+
 def double_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     """Count ratio rounded to 2 places as a double; NULL on a zero denominator."""
     return exact_ratio(num, den).cast("double")

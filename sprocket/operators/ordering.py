@@ -93,3 +93,8 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ).drop("_sprocket_gid", "_sprocket_gstart", "_sprocket_rstart")
     unranked = df.where(F.col(value_col).isNull()).withColumn(rank_col, F.lit(None).cast("int"))
     return ranked.unionByName(unranked)
+
+
+def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+    """Gapless 1..N surrogate key in the given order (see ``gapless_row_ids``)."""
+    return gapless_row_ids(df, order_by, name)

@@ -24,6 +24,31 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
     return joined.drop(f"_lk_{key}")
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select, order and rename columns: ``{source_name: output_name}``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def lateral_derive(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add a column computed from the row's own values (a correlated one-row
+    select); the row count never changes."""
+    return df.withColumn(name, expr)
+
+
+def flatten_hierarchy(leaf: DataFrame, levels: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Chained left joins from a leaf table up a fixed hierarchy.
+
+    Each level is (parent table, foreign key column in the rows so far,
+    parent key column); a missing level leaves NULL attributes, and the leaf
+    row always stays.
+    """
+    out = leaf
+    for parent, fk, pk in levels:
+        p = parent.withColumnRenamed(pk, f"_pk_{pk}")
+        out = out.join(p, out[fk] == p[f"_pk_{pk}"], "left").drop(f"_pk_{pk}")
+    return out
+
+
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.
 

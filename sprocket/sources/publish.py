@@ -156,3 +156,13 @@ class Warehouse:
         paths = [p for _, p in kept] + [path]
         desc = None if current is None else current.description
         return self._commit(table_name, version, segs, paths, desc, build_id)
+
+
+def materialize_table(df: DataFrame, name: str, location: str, description: str | None = None) -> TableVersion:
+    """Store a relation as a published table under ``location``, replacing it in full."""
+    return Warehouse(df.sparkSession, location).publish(name, df, description=description)
+
+
+def model_scan(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read the current version of a published table."""
+    return Warehouse(spark, location).read(name)

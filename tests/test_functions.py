@@ -98,3 +98,17 @@ def test_completed_years_and_bands(spark):
     assert ages == [27, 26, None, -3]
     bands = [r[0] for r in out.select(dates.age_band("age")).collect()]
     assert bands == ["25-34", "25-34", "unknown", "under 25"]
+
+
+def test_generic_aggregates(spark):
+    from sprocket.operators import aggregates, relational
+    df = spark.createDataFrame([(1, Decimal("10.00")), (1, Decimal("5.00")), (2, None), (None, Decimal("7.00"))],
+                               "k long, v decimal(18,2)")
+    assert aggregates.global_totals(df, ["v"]).first() == (Decimal("22.00"), 4)
+    assert aggregates.global_totals(df.limit(0), ["v"]).first() == (None, 0)
+    assert aggregates.distinct_counts(df, ["k"]).first()[0] == 2
+    # group 1 totals 15.00 over two rows; group 2 has no known total
+    assert aggregates.line_weighted_average(df, "k", "v").first()[0] == Decimal("15.00")
+    stats = aggregates.attach_group_stats(df, "k", {"n": F.count(F.lit(1))})
+    assert sorted((r.k, r.n) for r in stats.collect() if r.k is not None) == [(1, 2), (1, 2), (2, 1)]
+    assert relational.project_rename(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
