@@ -284,7 +284,7 @@ def buyer_age_at_purchase_job(spark, base_dir):
 
 def kpi_reconciliation_job(spark, base_dir):
     m = _m(spark, base_dir)
-    return kpi_reconciliation(fct_kpi_master(m.fct_sales, m.fct_returns), customer_lifetime(m.fct_sales))
+    return kpi_reconciliation(fct_kpi_master(m.fct_sales, m.returns_priced), customer_lifetime(m.fct_sales))
 
 
 # Reference statements (DuckDB) ---------------------------------------------------

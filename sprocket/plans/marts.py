@@ -131,6 +131,17 @@ def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ..
     )
 
 
+def price_returns(stg_return: DataFrame, products: DataFrame) -> DataFrame:
+    """Return events with date key, list price and value (no surrogate id)."""
+    priced = lookup_join(stg_return, products, "product_key", ["product_price"])
+    return priced.select(
+        "product_key", "territory_key", "return_date",
+        dates.date_key("return_date").cast("int").alias("return_date_key"),
+        "return_quantity", "product_price",
+        measures.line_revenue("return_quantity", "product_price").alias("return_value"),
+    )
+
+
 def fct_returns(stg_return: DataFrame, dim_product: DataFrame) -> DataFrame:
     """One row per return event with a gapless id, date key and list-price value.
 

@@ -110,3 +110,9 @@ class Models:
     @cached_property
     def fct_returns(self) -> DataFrame:
         return marts.fct_returns(self.stg_return, self.stg_product)
+
+    @cached_property
+    def returns_priced(self) -> DataFrame:
+        """The returns fact without its surrogate id, for reports that only
+        aggregate returns and so need no global numbering."""
+        return marts.price_returns(self.stg_return, self.stg_product)

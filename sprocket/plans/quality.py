@@ -94,7 +94,7 @@ RELATIONSHIP_RULES = (("stg_sales", "customer_key", "stg_customer", "customer_ke
 def _models(m: Models) -> dict[str, DataFrame]:
     return {
         "stg_customer": m.stg_customer, "stg_product": m.stg_product, "stg_sales": m.stg_sales,
-        "fct_sales": m.fct_sales, "fct_kpi_master": fct_kpi_master(m.fct_sales, m.fct_returns),
+        "fct_sales": m.fct_sales, "fct_kpi_master": fct_kpi_master(m.fct_sales, m.returns_priced),
         "stg_return": m.stg_return, "dim_territory": m.dim_territory, "dim_date": m.dim_date,
     }
 
@@ -396,7 +396,7 @@ def date_key_coverage(m: Models) -> DataFrame:
                  F.col("missing_keys").cast("bigint"), "min_missing_date", "max_missing_date")
 
     return cover(m.fct_sales, "fct_sales", "order_date_key", "order_date").unionByName(
-        cover(m.fct_returns, "fct_returns", "return_date_key", "return_date"))
+        cover(m.returns_priced, "fct_returns", "return_date_key", "return_date"))
 
 
 ANOMALIES = ("unknown_product", "zero_price", "null_cost", "null_quantity", "zero_quantity", "null_customer",
@@ -489,6 +489,10 @@ def issue_scorecard_job(spark, base_dir):
     return issue_scorecard(RawTables(spark, base_dir))
 
 
+def issue_table_summary_job(spark, base_dir):
+    return issue_table_summary(issue_scorecard(RawTables(spark, base_dir)))
+
+
 def misfiled_sales_lines_job(spark, base_dir):
     return misfiled_sales_lines(RawTables(spark, base_dir))
 
@@ -714,3 +718,9 @@ QUALITY_SUITE_SQL = with_warehouse(
         f"UNION ALL SELECT 'relationships__{ch}__{fk}', 'relationships', '{ch}', '{fk}', CAST(count(*) AS BIGINT), "
         f"count(*) = 0 FROM {ch} WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {pk} FROM {pa} WHERE {pk} IS NOT NULL)\n"
         for ch, fk, pa, pk in RELATIONSHIP_RULES))
+
+ISSUE_TABLE_SUMMARY_SQL = (
+    "WITH s AS (" + ISSUE_SCORECARD_SQL + "), sev(issue_id, severity, rnk) AS (VALUES "
+    + ", ".join(f"('{k}', '{v}', {_SEVERITY_ORDER.get(v, 0)})" for k, v in DEFAULT_ISSUE_SEVERITY.items())
+    + ")\nSELECT table_name, CAST(count(*) AS BIGINT) AS issues, arg_max(severity, rnk) AS worst_severity "
+      "FROM s JOIN sev USING (issue_id) WHERE affected_rows > 0 GROUP BY table_name")

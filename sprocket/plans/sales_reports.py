@@ -591,7 +591,7 @@ def dormant_products_job(spark, base_dir):
 
 def monthly_returns_job(spark, base_dir):
     m = _m(spark, base_dir)
-    return monthly_returns(m.fct_returns, m.stg_product)
+    return monthly_returns(m.returns_priced, m.stg_product)
 
 
 # Reference statements (DuckDB) ---------------------------------------------------

@@ -47,25 +47,47 @@ def customer_lifetime(fct_sales: DataFrame) -> DataFrame:
 
 
 def fct_kpi_master(fct_sales: DataFrame, fct_returns: DataFrame) -> DataFrame:
-    """Exactly one row of the 24 all-time KPIs over the two facts."""
-    totals = fct_sales.agg(
+    """Exactly one row of the 24 all-time KPIs over the two facts.
+
+    Lines are first reduced, with map-side combining, to one row per
+    (customer, order). The global totals come from one such reduction and
+    the per-customer loyalty figures from another (each reads only the
+    columns it needs); a customer's orders are then a plain count, with no
+    distinct aggregate. Global distinct orders are counted over order
+    numbers, not summed from customers, since an order may carry more than
+    one customer key.
+    """
+    per_order = fct_sales.groupBy("customer_key", "order_number").agg(
         F.min("order_date").alias("start"),
         F.max("order_date").alias("end"),
-        F.count_distinct("order_number").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("order_quantity").alias("units"),
         F.sum("order_line_revenue").alias("revenue"),
         F.sum("order_line_cost").alias("cost"),
         F.sum("order_line_profit").alias("profit"),
     )
-    per_customer = customer_lifetime(fct_sales).where(F.col("customer_key").isNotNull())
+    totals = per_order.agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.count_distinct("order_number").alias("orders"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("cost").alias("cost"),
+        F.sum("profit").alias("profit"),
+    )
+    per_customer = per_order.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.count("order_number").alias("lifetime_orders"),
+        F.sum("revenue").alias("lifetime_revenue"),
+        F.sum("lines").alias("lines"),
+    )
+    weighted = F.col("lifetime_revenue").isNotNull()
     loyalty = per_customer.agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("lifetime_orders") > 1).alias("repeat"),
         F.count_if(F.col("lifetime_orders") == 1).alias("one_time"),
-        F.sum(F.when(F.col("lifetime_revenue").isNotNull(),
-                     F.col("lifetime_revenue") * F.col("lines").cast("decimal(20,0)"))).alias("ltv_num"),
-        F.sum(F.when(F.col("lifetime_revenue").isNotNull(), F.col("lines"))).alias("ltv_den"),
+        F.sum(F.when(weighted, F.col("lifetime_revenue") * F.col("lines").cast("decimal(20,0)"))).alias("ltv_num"),
+        F.sum(F.when(weighted, F.col("lines"))).alias("ltv_den"),
     )
     returned = fct_returns.agg(
         F.sum("return_quantity").alias("units_returned"),
