@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
-                dim_key: str | None = None) -> DataFrame:
+                dim_key: str | None = None, salt_buckets: int = 0) -> DataFrame:
     """Left equi-join that attaches ``cols`` of a dimension to each fact row.
 
     Unmatched fact rows stay, with NULL attributes. Only the key and the
@@ -17,9 +17,20 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
     Spark: it broadcasts the dimension when its estimated size is under the
     broadcast threshold and otherwise shuffles both sides; adaptive execution
     splits a hot key's partition when one key holds much of the fact.
+
+    ``salt_buckets`` > 1 salts the join explicitly for clusters where the
+    dimension is too large to broadcast and adaptive skew handling is off:
+    each fact row gets a salt from a hash of its own values, the dimension is
+    repeated once per salt, and a hot key's rows spread over that many tasks.
     """
     dk = dim_key or key
     narrowed = dim.select(F.col(dk).alias(f"_lk_{key}"), *cols)
+    if salt_buckets > 1:
+        salted_fact = fact.withColumn("_lk_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets)))
+        salted_dim = narrowed.withColumn("_lk_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        cond = (salted_fact[key] == salted_dim[f"_lk_{key}"]) & (salted_fact["_lk_salt"] == salted_dim["_lk_salt"])
+        joined = salted_fact.join(salted_dim, cond, "left")
+        return joined.drop(f"_lk_{key}", salted_fact["_lk_salt"], salted_dim["_lk_salt"])
     joined = fact.join(narrowed, fact[key] == narrowed[f"_lk_{key}"], "left")
     return joined.drop(f"_lk_{key}")
 

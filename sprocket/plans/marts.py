@@ -101,10 +101,12 @@ def dim_territory(territories: DataFrame) -> DataFrame:
         F.col("salesterritorykey").cast("int").alias("territory_key"), "region", "country", "continent")
 
 
-def price_lines(stg_sales: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def price_lines(stg_sales: DataFrame, products: DataFrame, extra: tuple[str, ...] = (),
+                salt_buckets: int = 0) -> DataFrame:
     """Attach the product's current price and cost (and any ``extra`` product
     attributes, in the same single join) and derive the line measures."""
-    priced = lookup_join(stg_sales, products, "product_key", ["product_price", "product_cost", *extra])
+    priced = lookup_join(stg_sales, products, "product_key", ["product_price", "product_cost", *extra],
+                         salt_buckets=salt_buckets)
     revenue = measures.line_revenue("order_quantity", "product_price")
     cost = measures.line_revenue("order_quantity", "product_cost")
     return (
@@ -114,13 +116,15 @@ def price_lines(stg_sales: DataFrame, products: DataFrame, extra: tuple[str, ...
     )
 
 
-def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ...] = (),
+              salt_buckets: int = 0) -> DataFrame:
     """One row per order line with price, cost, revenue, cost, profit and margin.
 
     ``extra`` names dimension attributes to carry along (after the fact's own
     columns), so reports that need them do not join the dimension twice.
+    ``salt_buckets`` salts the product lookup (see ``lookup_join``).
     """
-    priced = price_lines(stg_sales, dim_product, extra)
+    priced = price_lines(stg_sales, dim_product, extra, salt_buckets)
     return priced.select(
         "order_number", "order_line_item", "product_key", "customer_key", "territory_key", "order_date",
         dates.date_key("order_date").cast("int").alias("order_date_key"),

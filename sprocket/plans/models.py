@@ -20,8 +20,12 @@ from sprocket.sources.tables import RawTables
 class Models:
     """Staging views and marts over the raw tables of one base folder."""
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, lookup_salt: int = 0):
+        """``lookup_salt`` > 1 salts the fact-to-product lookups, for clusters
+        where the catalogue is too large to broadcast and adaptive skew
+        handling is off; by default Spark picks the join."""
         self.raw = raw
+        self.lookup_salt = lookup_salt
 
     @classmethod
     def at(cls, spark: SparkSession, base_dir: str, sales_shards=SALES_SHARDS) -> "Models":
@@ -81,7 +85,7 @@ class Models:
         # Prices come from the cleaned products directly: a single scan whose
         # size Spark can estimate, so the lookup is broadcast while the
         # catalogue is small and shuffled (with skew splitting) once it is not.
-        return marts.fct_sales(self.stg_sales, self.stg_product)
+        return marts.fct_sales(self.stg_sales, self.stg_product, salt_buckets=self.lookup_salt)
 
     def sales_with(self, *product_attrs: str) -> DataFrame:
         """The sales fact plus dim_product attributes, priced in the same join.
@@ -96,7 +100,7 @@ class Models:
         wanted = tuple(a for a in product_attrs if a in hier)
         lookup = self.stg_product.withColumn("product_known", F.lit(True))
         extra = own + ("product_known",) + (("product_subcategory_key",) if wanted else ())
-        out = marts.fct_sales(self.stg_sales, lookup, extra)
+        out = marts.fct_sales(self.stg_sales, lookup, extra, salt_buckets=self.lookup_salt)
         if wanted:
             out = marts.attach_hierarchy(out, self.product_hierarchy.select("_sub_key", *wanted))
             out = out.drop("product_subcategory_key")

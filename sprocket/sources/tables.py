@@ -41,8 +41,12 @@ def balance_input(df: DataFrame) -> DataFrame:
     parallelism are rows redistributed (round robin); a scan of many files
     is left alone, so there is no extra shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

@@ -112,3 +112,14 @@ def test_generic_aggregates(spark):
     stats = aggregates.attach_group_stats(df, "k", {"n": F.count(F.lit(1))})
     assert sorted((r.k, r.n) for r in stats.collect() if r.k is not None) == [(1, 2), (1, 2), (2, 1)]
     assert relational.project_rename(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
+
+
+def test_salted_lookup_matches_plain_lookup(spark):
+    from sprocket.operators.relational import lookup_join
+    # one hot key on most rows, one unknown key, one NULL key
+    fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (9, 0), (None, 0)], "k int, n int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
+    plain = lookup_join(fact, dim, "k", ["name"]).collect()
+    salted = lookup_join(fact, dim, "k", ["name"], salt_buckets=4)
+    assert salted.columns == ["k", "n", "name"]
+    assert sorted(salted.collect(), key=str) == sorted(plain, key=str)

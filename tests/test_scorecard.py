@@ -115,3 +115,13 @@ def test_headline_equals_scorecard_columns(facts):
     head = scorecard.headline_kpis(sales).first().asDict()
     full = scorecard.fct_kpi_master(sales, returns).first().asDict()
     assert all(head[k] == full[k] for k in head)
+
+
+def test_salted_models_give_the_same_scorecard(spark, small_dir):
+    from sprocket.plans.models import Models
+    from sprocket.sources.tables import RawTables
+    plain = Models(RawTables(spark, small_dir))
+    salted = Models(RawTables(spark, small_dir), lookup_salt=8)
+    a = scorecard.fct_kpi_master(plain.fct_sales, plain.returns_priced).collect()
+    b = scorecard.fct_kpi_master(salted.fct_sales, salted.returns_priced).collect()
+    assert a == b
