@@ -41,15 +41,22 @@ def publish_dimensions(raw: RawTables, wh: Warehouse, build_id: str) -> list[Tab
     ]
 
 
-def publish_facts(raw: RawTables, wh: Warehouse, build_id: str) -> list[TableVersion]:
-    """Sales fact in one segment per annual table, and the returns fact."""
+def publish_sales(raw: RawTables, wh: Warehouse, build_id: str) -> TableVersion:
+    """The sales fact, one segment per annual table, priced from the published products."""
     dim_product = wh.read("dim_product")
-    sales = wh.publish_segments(
+    return wh.publish_segments(
         "fct_sales", {s: _sales_segment(raw, s, dim_product) for s in raw.sales_shards}, build_id=build_id)
-    returns = wh.publish("fct_returns",
-                         marts.fct_returns(staging.stg_return(raw.table("returns_data")), dim_product),
-                         build_id=build_id)
-    return [sales, returns]
+
+
+def publish_returns(raw: RawTables, wh: Warehouse, build_id: str) -> TableVersion:
+    """The returns fact, priced from the published products."""
+    returns = marts.fct_returns(staging.stg_return(raw.table("returns_data")), wh.read("dim_product"))
+    return wh.publish("fct_returns", returns, build_id=build_id)
+
+
+def publish_facts(raw: RawTables, wh: Warehouse, build_id: str) -> list[TableVersion]:
+    """Sales fact in one segment per annual table, and the returns fact."""
+    return [publish_sales(raw, wh, build_id), publish_returns(raw, wh, build_id)]
 
 
 def publish_scorecard(wh: Warehouse, build_id: str) -> TableVersion:
@@ -108,7 +115,10 @@ def _publish_one(spark: SparkSession, base_dir: str, name: str, root: str | None
         wh.publish(name, getattr(Models(raw), name), build_id=build_id)
     else:
         wh.publish("dim_product", Models(raw).dim_product, build_id=build_id)
-        publish_facts(raw, wh, build_id)
+        if name in ("fct_sales", "fct_kpi_master"):
+            publish_sales(raw, wh, build_id)
+        if name in ("fct_returns", "fct_kpi_master"):
+            publish_returns(raw, wh, build_id)
         if name == "fct_kpi_master":
             publish_scorecard(wh, build_id)
     return wh.read(name)
@@ -179,3 +189,6 @@ UNION ALL SELECT 'fct_sales', count(*) FROM fct_sales
 UNION ALL SELECT 'fct_returns', count(*) FROM fct_returns
 UNION ALL SELECT 'fct_kpi_master', 1
 """)
+
+# After the newest year is added, the sales fact equals a full build's.
+ADD_SALES_YEAR_SQL = marts.FCT_SALES_SQL

@@ -1,9 +1,9 @@
 """Each job against the DuckDB statement of the same result, on tables with
 NULLs, repeated rows and repeated keys.
 
-A module pairs ``name_job(spark, base_dir)`` with ``NAME_SQL``; every such
-pair in the library is checked here as a bag of rows with identical column
-names.
+Every ``NAME_SQL`` statement in the library is paired with the
+``name_job(spark, base_dir)`` of the same name and checked here as a bag of
+rows with identical column names.
 """
 
 from __future__ import annotations
@@ -16,21 +16,22 @@ import pytest
 from tests.compare import assert_same_bag, duck_connection
 
 MODULES = [
-    "sprocket.plans.build", "sprocket.plans.scorecard", "sprocket.plans.sales_reports",
-    "sprocket.plans.customer_reports", "sprocket.plans.quality",
+    "sprocket.plans.staging", "sprocket.plans.marts", "sprocket.plans.build", "sprocket.plans.scorecard",
+    "sprocket.plans.sales_reports", "sprocket.plans.customer_reports", "sprocket.plans.quality",
+    "sprocket.streaming.sales_stream",
 ]
 
 
 def _pairs():
-    out = []
+    jobs, statements = {}, {}
     for mod_name in MODULES:
         mod = importlib.import_module(mod_name)
         for attr in dir(mod):
-            if attr.endswith("_SQL"):
-                job = getattr(mod, attr[:-4].lower() + "_job", None)
-                if job is not None:
-                    out.append(pytest.param(job, getattr(mod, attr), id=attr[:-4].lower()))
-    return out
+            if attr.endswith("_job") and callable(getattr(mod, attr)):
+                jobs[attr[:-4]] = getattr(mod, attr)
+            elif attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
+                statements[attr[:-4].lower()] = getattr(mod, attr)
+    return [pytest.param(jobs[name], sql, id=name) for name, sql in sorted(statements.items()) if name in jobs]
 
 
 @pytest.fixture(scope="module")
