@@ -22,9 +22,15 @@ _POSITION_BITS = 33
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Range partitions for numbering: as many as the input has, so each holds
+    about one input split of rows; small inputs are not spread over hundreds
+    of near-empty tasks and large ones grow with their input."""
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        return max(1, df.rdd.getNumPartitions())
+    except Exception:  # sessions without RDD access fall back to the shuffle setting
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def gapless_row_ids(df: DataFrame, order_by: Sequence[Column], id_col: str,
