@@ -287,10 +287,16 @@ def row_count_reconciliation(m: Models) -> DataFrame:
 
 
 def coverage_gaps(m: Models, max_lines: int = 1) -> DataFrame:
-    """Territories and products with at most ``max_lines`` lines in an order year."""
+    """Territories and products with at most ``max_lines`` lines in an order year.
+
+    Member-years with lines come straight from the grouped line counts.
+    Member-years without lines are the years of the whole fact (one small
+    array, bounded by the calendar) minus the years the member has lines in,
+    so no member x year grid is ever joined.
+    """
     fct = m.fct_sales.withColumn("order_year", F.year("order_date"))
-    # distinct years of a date column: at most a few thousand rows, safe to broadcast
-    years = fct.select("order_year").where(F.col("order_year").isNotNull()).distinct()
+    all_years = fct.where(F.col("order_year").isNotNull()).agg(
+        F.array_sort(F.collect_set("order_year")).alias("all_years"))
     parts = []
     for dim, members, key in (
         ("territory", m.raw.table("territories").select(F.col("salesterritorykey").cast("bigint").alias("member_key")),
@@ -298,13 +304,21 @@ def coverage_gaps(m: Models, max_lines: int = 1) -> DataFrame:
         ("product", m.raw.table("products").select(F.col("productkey").cast("bigint").alias("member_key")),
          "product_key"),
     ):
-        counts = fct.groupBy(F.col(key).cast("bigint").alias("member_key"), "order_year").agg(
-            F.count(F.lit(1)).alias("lines"))
-        grid = members.where(F.col("member_key").isNotNull()).distinct().crossJoin(F.broadcast(years))
-        joined = grid.join(counts, ["member_key", "order_year"], "left").withColumn(
-            "lines", F.coalesce("lines", F.lit(0)).cast("bigint"))
-        parts.append(joined.where(F.col("lines") <= max_lines).select(
-            F.lit(dim).alias("dimension"), "member_key", F.col("order_year").cast("int"), "lines"))
+        members = members.where(F.col("member_key").isNotNull()).distinct()
+        counts = fct.where(F.col("order_year").isNotNull()).groupBy(
+            F.col(key).cast("bigint").alias("member_key"), "order_year").agg(F.count(F.lit(1)).alias("lines"))
+        few = counts.where(F.col("lines") <= max_lines).join(members, "member_key", "left_semi")
+        present = counts.groupBy("member_key").agg(F.collect_set("order_year").alias("years_with_lines"))
+        absent = attach_totals(members.join(present, "member_key", "left"), all_years).select(
+            "member_key",
+            F.explode(F.array_except("all_years", F.coalesce("years_with_lines", F.array().cast("array<int>"))))
+            .alias("order_year"),
+            F.lit(0).cast("bigint").alias("lines"))
+        rows = few.select("member_key", "order_year", F.col("lines").cast("bigint"))
+        if max_lines >= 0:
+            rows = rows.unionByName(absent)
+        parts.append(rows.select(F.lit(dim).alias("dimension"), "member_key", F.col("order_year").cast("int"),
+                                 "lines"))
     return _union(parts)
 
 
