@@ -131,33 +131,61 @@ def orphan_keys(m: Models) -> DataFrame:
     return _union([check_relationships(c, fk, p, pk, name) for c, fk, p, pk, name in rels])
 
 
+def _test_rows(agg: DataFrame, tests: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Unpivot one aggregate row into (test_name, test_type, model, column_name, failures)."""
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(f"{kind}__{model}__{col}").alias("test_name"), F.lit(kind).alias("test_type"),
+                 F.lit(model).alias("model"), F.lit(col).alias("column_name"),
+                 F.col(f"`{alias}`").cast("bigint").alias("failures"))
+        for alias, kind, model, col in tests])))
+
+
 def quality_suite(m: Models) -> DataFrame:
-    """The 21 recommended tests: one row per test with its failure count."""
-    models = _models(m)
-    parts = []
-    for model, cols in NOT_NULL_RULES:
-        counts = check_not_null(models[model], cols, model)
-        parts.append(counts.select(
-            F.concat_ws("__", F.lit("not_null"), "model", "column_name").alias("test_name"),
-            F.lit("not_null").alias("test_type"), "model", "column_name",
-            F.col("null_rows").alias("failures")))
-    for model, col in UNIQUE_RULES:
-        dups = check_unique(models[model], [col], model)
-        parts.append(dups.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"unique__{model}__{col}").alias("test_name"), F.lit("unique").alias("test_type"),
-            F.lit(model).alias("model"), F.lit(col).alias("column_name"), "failures"))
+    """The 21 recommended tests: one row per test with its failure count.
+
+    Tests on one table share a pass: the customer NULL and accepted-value
+    tests are one aggregate, and every sales-line test (NULLs in staging and
+    fact columns, both relationships) runs over one pass of the lines, whose
+    product lookup prices the line and tells known products apart in the
+    same join. Only the unique tests need their own grouping by key.
+    """
+    nn = dict(NOT_NULL_RULES)
+    cust = m.stg_customer
+    cust_tests = [(f"nn_{c}", "not_null", "stg_customer", c) for c in nn["stg_customer"]]
+    cust_aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in nn["stg_customer"]]
     for model, col, vals in ACCEPTED_RULES:
-        bad = check_accepted_values(models[model], col, vals, model)
-        parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"accepted_values__{model}__{col}").alias("test_name"), F.lit("accepted_values").alias("test_type"),
-            F.lit(model).alias("model"), F.lit(col).alias("column_name"), "failures"))
-    for child, fk, parent, pk in RELATIONSHIP_RULES:
-        orphans = check_relationships(models[child], fk, models[parent], pk, f"{child}.{fk}")
-        parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
-            F.lit(f"relationships__{child}__{fk}").alias("test_name"), F.lit("relationships").alias("test_type"),
-            F.lit(child).alias("model"), F.lit(fk).alias("column_name"), "failures"))
-    out = _union(parts).withColumn("failures", F.col("failures").cast("bigint"))
-    return out.withColumn("passed", F.col("failures") == 0)
+        cust_tests.append((f"av_{col}", "accepted_values", model, col))
+        cust_aggs.append(F.count_distinct(F.when(~F.col(col).isin(*vals), F.col(col))).alias(f"av_{col}"))
+    parts = [_test_rows(cust.agg(*cust_aggs), cust_tests)]
+
+    prod_tests = [(f"nn_{c}", "not_null", "stg_product", c) for c in nn["stg_product"]]
+    parts.append(_test_rows(
+        m.stg_product.agg(*[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in nn["stg_product"]]), prod_tests))
+
+    for model, col in UNIQUE_RULES:
+        dups = check_unique(cust if model == "stg_customer" else m.stg_product, [col], model)
+        parts.append(_test_rows(dups.agg(F.count(F.lit(1)).alias("dups")), [("dups", "unique", model, col)]))
+
+    customers = cust.select(F.col("customer_key").alias("_ck")).where(F.col("_ck").isNotNull()).distinct() \
+        .withColumn("_cust_known", F.lit(True))
+    lines = m.sales_with()
+    lines = lines.join(customers, lines["customer_key"] == customers["_ck"], "left")
+    line_tests = [(f"nn_{c}", "not_null", "stg_sales", c) for c in nn["stg_sales"]]
+    line_tests += [(f"nnf_{c}", "not_null", "fct_sales", c) for c in nn["fct_sales"]]
+    line_tests += [("rel_customer_key", "relationships", "stg_sales", "customer_key"),
+                   ("rel_product_key", "relationships", "stg_sales", "product_key")]
+    line_aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in nn["stg_sales"]]
+    line_aggs += [F.count_if(F.col(c).isNull()).alias(f"nnf_{c}") for c in nn["fct_sales"]]
+    line_aggs += [
+        F.count_if(F.col("customer_key").isNotNull() & F.col("_cust_known").isNull()).alias("rel_customer_key"),
+        F.count_if(F.col("product_key").isNotNull() & ~F.col("product_known")).alias("rel_product_key"),
+    ]
+    parts.append(_test_rows(lines.agg(*line_aggs), line_tests))
+
+    kpis = fct_kpi_master(m.fct_sales, m.returns_priced)
+    parts.append(_test_rows(kpis.agg(*[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in nn["fct_kpi_master"]]),
+                            [(f"nn_{c}", "not_null", "fct_kpi_master", c) for c in nn["fct_kpi_master"]]))
+    return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 
 # Profiling ---------------------------------------------------------------------------
