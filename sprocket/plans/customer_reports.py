@@ -287,7 +287,7 @@ def kpi_reconciliation_job(spark, base_dir):
     return kpi_reconciliation(fct_kpi_master(m.fct_sales, m.returns_priced), customer_lifetime(m.fct_sales))
 
 
-# Reference statements (DuckDB) ---------------------------------------------------
+# DuckDB statements (DuckDB) ---------------------------------------------------
 
 _CUST = "(SELECT DISTINCT ON (customer_key) * FROM stg_customer)"
 _BUYERS = "(SELECT DISTINCT customer_key FROM stg_sales WHERE customer_key IS NOT NULL)"

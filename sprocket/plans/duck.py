@@ -1,6 +1,6 @@
 """Helpers that write the warehouse's rules as DuckDB SQL text.
 
-The library's reference statements (the ``*_SQL`` constants beside each
+The library's DuckDB statements (the ``*_SQL`` constants beside each
 model) are built from these, so each rule is stated once in SQL form.
 """
 

@@ -547,7 +547,7 @@ def sales_line_anomalies_job(spark, base_dir):
     return sales_line_anomalies(_m(spark, base_dir))
 
 
-# Reference statements (DuckDB) ---------------------------------------------------
+# DuckDB statements (DuckDB) ---------------------------------------------------
 
 DUPLICATE_KEYS_SQL = with_warehouse("""
 SELECT 'stg_customer' AS model, 'customer_key' AS key_columns, CAST(customer_key AS VARCHAR) AS key_value,

@@ -594,7 +594,7 @@ def monthly_returns_job(spark, base_dir):
     return monthly_returns(m.returns_priced, m.stg_product)
 
 
-# Reference statements (DuckDB) ---------------------------------------------------
+# DuckDB statements (DuckDB) ---------------------------------------------------
 
 _CORE = f"""
   CAST(count(DISTINCT order_number) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS line_items,

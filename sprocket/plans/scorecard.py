@@ -149,7 +149,7 @@ def customer_lifetime_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_lifetime(Models.at(spark, base_dir).fct_sales).drop("lines")
 
 
-# Reference statements ----------------------------------------------------------
+# DuckDB statements ----------------------------------------------------------
 
 CUSTOMER_LIFETIME_SQL = with_warehouse("""
 SELECT customer_key, CAST(count(DISTINCT order_number) AS BIGINT) AS lifetime_orders,

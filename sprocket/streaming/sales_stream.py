@@ -170,7 +170,7 @@ def stream_watermarked_daily_revenue_job(spark: SparkSession, base_dir: str) ->
     return stream_watermarked_daily_revenue(spark, base_dir, fresh_folder(spark, "stream-watermark"))
 
 
-# Reference statements (DuckDB) for the final state of each stream ----------------
+# DuckDB statements (DuckDB) for the final state of each stream ----------------
 
 STREAM_KPI_SCORECARD_SQL = FCT_KPI_MASTER_SQL
 
