@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB DuckDB statement as bags of rows."""
+"""Compare a Spark result with a DuckDB statement as bags of rows."""
 
 from __future__ import annotations
 
