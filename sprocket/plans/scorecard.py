@@ -46,6 +46,29 @@ def customer_lifetime(fct_sales: DataFrame) -> DataFrame:
     )
 
 
+def order_partials(fct_sales: DataFrame) -> DataFrame:
+    """Sales lines reduced to one row per (customer, order): dates, lines,
+    units and money. Partials of the same pair from different batches merge
+    by ``merge_order_partials``, so a stream can keep these instead of lines."""
+    return fct_sales.groupBy("customer_key", "order_number").agg(
+        F.min("order_date").alias("start"),
+        F.max("order_date").alias("end"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("order_quantity").alias("units"),
+        F.sum("order_line_revenue").alias("revenue"),
+        F.sum("order_line_cost").alias("cost"),
+        F.sum("order_line_profit").alias("profit"),
+    )
+
+
+def merge_order_partials(partials: DataFrame) -> DataFrame:
+    """Combine partials of the same (customer, order) into one row."""
+    return partials.groupBy("customer_key", "order_number").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
+        F.sum("profit").alias("profit"))
+
+
 def fct_kpi_master(fct_sales: DataFrame, fct_returns: DataFrame) -> DataFrame:
     """Exactly one row of the 24 all-time KPIs over the two facts.
 
@@ -57,15 +80,11 @@ def fct_kpi_master(fct_sales: DataFrame, fct_returns: DataFrame) -> DataFrame:
     numbers, not summed from customers, since an order may carry more than
     one customer key.
     """
-    per_order = fct_sales.groupBy("customer_key", "order_number").agg(
-        F.min("order_date").alias("start"),
-        F.max("order_date").alias("end"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_quantity").alias("units"),
-        F.sum("order_line_revenue").alias("revenue"),
-        F.sum("order_line_cost").alias("cost"),
-        F.sum("order_line_profit").alias("profit"),
-    )
+    return kpi_from_order_partials(order_partials(fct_sales), fct_returns)
+
+
+def kpi_from_order_partials(per_order: DataFrame, fct_returns: DataFrame) -> DataFrame:
+    """The scorecard row from one row per (customer, order) and the returns."""
     totals = per_order.agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),

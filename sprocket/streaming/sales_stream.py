@@ -6,11 +6,11 @@ Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off; sinks are written so that a replayed batch
 replaces, never adds to, what it wrote before.
 
-- ``stream_kpi_scorecard``: each batch appends its priced lines to a line
-  store (one folder per batch id, overwritten on replay) and republishes the
-  scorecard from the store. Exact distinct counts of orders and customers
-  need the whole history, so the scorecard is a batch aggregate over the
-  store; the store holds only the few columns the scorecard reads.
+- ``stream_kpi_scorecard``: each batch reduces its priced lines to one row
+  per (customer, order) and appends those to a store (one folder per batch
+  id, overwritten on replay), then republishes the scorecard from the merged
+  store. Exact distinct counts of orders and customers need the whole
+  history, so the store keeps it, at order rather than line granularity.
 - ``stream_daily_territory_revenue``: a stateful streaming aggregation by
   day and territory with no watermark, so lines however late update their
   day; the state is bounded by days x territories. Each batch republishes
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from sprocket.plans import marts, staging
 from sprocket.plans.duck import duck_date
 from sprocket.plans.marts import with_warehouse
-from sprocket.plans.scorecard import FCT_KPI_MASTER_SQL, KPI_TABLE_DESCRIPTION, fct_kpi_master
+from sprocket.plans.scorecard import (FCT_KPI_MASTER_SQL, KPI_TABLE_DESCRIPTION, kpi_from_order_partials,
+                                      merge_order_partials, order_partials)
 from sprocket.sources.publish import Warehouse, fresh_folder
 from sprocket.sources.schemas import SALES
 from sprocket.sources.tables import RawTables
@@ -80,17 +81,16 @@ def stream_kpi_scorecard(spark: SparkSession, base_dir: str, root: str,
     scorecard; rerunning with the same ``root`` resumes.
     """
     raw = RawTables(spark, base_dir)
-    products = marts.dim_product(staging.stg_product(raw.table("products")),
-                                 raw.table("product_subcategory"), raw.table("product_category"))
-    returns = marts.fct_returns(staging.stg_return(raw.table("returns_data")), products)
+    products = staging.stg_product(raw.table("products"))
+    returns = marts.price_returns(staging.stg_return(raw.table("returns_data")), products)
     wh = Warehouse(spark, f"{root}/warehouse")
-    store = f"{root}/scorecard_lines"
+    store = f"{root}/scorecard_order_partials"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         priced = marts.fct_sales(staging.stage_sales_lines(batch), products).select(*_SCORECARD_LINE_COLUMNS)
-        priced.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        lines = spark.read.parquet(store).drop("batch_id")
-        wh.publish("fct_kpi_master", fct_kpi_master(lines, returns), description=KPI_TABLE_DESCRIPTION)
+        order_partials(priced).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        merged = merge_order_partials(spark.read.parquet(store).drop("batch_id"))
+        wh.publish("fct_kpi_master", kpi_from_order_partials(merged, returns), description=KPI_TABLE_DESCRIPTION)
 
     writer = read_sales_stream(spark, base_dir).writeStream.foreachBatch(publish_batch)
     _run(writer, f"{root}/checkpoints/scorecard", stop_after_batches)
