@@ -202,23 +202,15 @@ def _as_text(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
-def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: type, NULL count and share, exact distinct count, min and max as text.
-
-    Counts, minima and maxima come from one ungrouped pass. Distinct counts
-    come from a second pass over (column, value) pairs: grouping on the pair
-    with map-side combining sends each distinct value once per task, instead
-    of expanding every row once per column as many COUNT(DISTINCT)s would.
-    """
+def _column_stats(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column, from one ungrouped pass: type, rows, NULLs, min and max as text."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    agg = df.agg(*aggs)
     structs = [
         F.struct(
-            F.lit(i).alias("_i"),
             F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
             F.lit(_type_name(f.dataType)).alias("data_type"), F.col("_rows").cast("bigint").alias("rows"),
             F.col(f"_n{i}").cast("bigint").alias("null_count"),
@@ -228,19 +220,45 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
         )
         for i, f in enumerate(fields)
     ]
-    stats = agg.select(F.inline(F.array(*structs)))
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+def _value_pairs(df: DataFrame, table_name: str) -> DataFrame:
+    """(table, column, value as text) for every non-NULL cell; text keeps values distinct."""
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.col(f.name).cast("string").alias("_v")) for i, f in enumerate(fields)])))
-    distinct = (pairs.where(F.col("_v").isNotNull()).groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
-                .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count")))
-    out = stats.join(F.broadcast(distinct), "_i", "left")
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                 F.col(f.name).cast("string").alias("_v")) for f in df.schema.fields])))
+    return pairs.where(F.col("_v").isNotNull())
+
+
+def _profile(stats: DataFrame, pairs: DataFrame) -> DataFrame:
+    # Grouping on (table, column, value) combines map-side, so each distinct
+    # value crosses the shuffle once per task; the result has one row per
+    # column, a size fixed by the schemas, so it is broadcast to the stats.
+    distinct = (pairs.groupBy("table_name", "column_name", "_v").agg(F.count(F.lit(1)).alias("_c"))
+                .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    out = stats.join(F.broadcast(distinct), ["table_name", "column_name"], "left")
     return out.select(
         "table_name", "column_name", "data_type", "rows", "null_count", "null_share",
         F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"), "min_value", "max_value")
 
 
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: type, NULL count and share, exact distinct count, min and max as text.
+
+    Counts, minima and maxima come from one ungrouped pass; distinct counts
+    from one grouping of (column, value) pairs, instead of expanding every
+    row once per column as many COUNT(DISTINCT)s would.
+    """
+    return _profile(_column_stats(df, table_name), _value_pairs(df, table_name))
+
+
 def column_profile(raw: RawTables) -> DataFrame:
-    return _union([profile_columns(raw.table(t), t) for t in RAW_TABLES])
+    """Profiles of every raw table; the distinct counts of all tables share one shuffle."""
+    tables = {t: raw.table(t) for t in RAW_TABLES}
+    stats = _union([_column_stats(df, t) for t, df in tables.items()])
+    pairs = _union([_value_pairs(df, t) for t, df in tables.items()])
+    return _profile(stats, pairs)
 
 
 # Coded raw columns whose value mix is reported.
