@@ -32,6 +32,7 @@ def _sales_segment(raw: RawTables, shard: str, dim_product: DataFrame) -> DataFr
 
 
 def publish_dimensions(raw: RawTables, wh: Warehouse, build_id: str) -> list[TableVersion]:
+    """Publish the four dimensions of one build."""
     m = Models(raw)
     return [
         wh.publish("dim_customer", m.dim_customer, build_id=build_id),
@@ -60,6 +61,7 @@ def publish_facts(raw: RawTables, wh: Warehouse, build_id: str) -> list[TableVer
 
 
 def publish_scorecard(wh: Warehouse, build_id: str) -> TableVersion:
+    """Publish the scorecard from the published facts, with its table description."""
     kpis = fct_kpi_master(wh.read("fct_sales"), wh.read("fct_returns"))
     return wh.publish("fct_kpi_master", kpis, description=KPI_TABLE_DESCRIPTION, build_id=build_id)
 

@@ -41,6 +41,7 @@ def buyer_keys(stg_sales: DataFrame) -> DataFrame:
 
 
 def with_buyer_flag(customers: DataFrame, stg_sales: DataFrame) -> DataFrame:
+    """Add ``is_buyer`` (1 when any sales line carries the customer key, else 0)."""
     buyers = buyer_keys(stg_sales).withColumn("is_buyer", F.lit(1))
     return customers.join(buyers, "customer_key", "left").withColumn(
         "is_buyer", F.coalesce("is_buyer", F.lit(0)))
@@ -79,6 +80,7 @@ def segment_buy_rate(stg_customer: DataFrame, stg_sales: DataFrame) -> DataFrame
 
 
 def repeat_customer_stats(lifetime: DataFrame) -> DataFrame:
+    """One row of loyalty figures over buying customers: repeat rate, mean orders, lifetime revenue range."""
     buyers = lifetime.where(F.col("customer_key").isNotNull())
     agg = buyers.agg(
         F.count(F.lit(1)).alias("buyers"),
@@ -97,6 +99,7 @@ def repeat_customer_stats(lifetime: DataFrame) -> DataFrame:
 
 
 def vip_customers(lifetime: DataFrame, customers_once: DataFrame, min_orders: int = 7) -> DataFrame:
+    """Customers with at least ``min_orders`` distinct orders, with name, orders and lifetime revenue."""
     vips = lifetime.where(F.col("customer_key").isNotNull() & (F.col("lifetime_orders") >= min_orders))
     names = customers_once.select("customer_key", "full_name")
     return vips.join(names, "customer_key", "left").select(
@@ -104,6 +107,7 @@ def vip_customers(lifetime: DataFrame, customers_once: DataFrame, min_orders: in
 
 
 def income_by_household(stg_customer: DataFrame) -> DataFrame:
+    """Customers and exact mean income per (number of children, home ownership)."""
     agg = distinct_customers(stg_customer).groupBy("total_children", "is_home_owner").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("annual_income").alias("_s"),
         F.count("annual_income").alias("_n"))
@@ -112,6 +116,7 @@ def income_by_household(stg_customer: DataFrame) -> DataFrame:
 
 
 def income_bands(stg_customer: DataFrame) -> DataFrame:
+    """Customers and share at each cleaned income, unparsable income as the NULL row."""
     cust = distinct_customers(stg_customer)
     agg = cust.groupBy("annual_income").agg(F.count(F.lit(1)).alias("customers"))
     total = cust.agg(F.count(F.lit(1)).alias("_total"))
@@ -121,6 +126,7 @@ def income_bands(stg_customer: DataFrame) -> DataFrame:
 
 def age_bands(stg_customer: DataFrame, as_of: dt.date = dt.date(2017, 6, 30),
               edges: tuple[int, ...] = AGE_EDGES) -> DataFrame:
+    """Customers and share per age band at ``as_of``, unknown birth dates as their own band."""
     cust = distinct_customers(stg_customer)
     age = dates.completed_years("birth_date", F.lit(as_of))
     agg = cust.groupBy(dates.age_band(age, edges).alias("age_band")).agg(F.count(F.lit(1)).alias("customers"))
@@ -188,6 +194,7 @@ def new_vs_returning_revenue(fct: DataFrame) -> DataFrame:
 
 
 def days_between_orders(stg_sales: DataFrame) -> DataFrame:
+    """Per customer with two or more order days: first and last day and the mean, shortest and longest gap."""
     days = stg_sales.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull()).select(
         "customer_key", "order_date").distinct()
     gap = F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date")))
@@ -204,6 +211,7 @@ def days_between_orders(stg_sales: DataFrame) -> DataFrame:
 
 
 def buyer_age_at_purchase(fct: DataFrame, customers_once: DataFrame, edges: tuple[int, ...] = AGE_EDGES) -> DataFrame:
+    """Lines, orders, customers and revenue by the buyer's age band on each order date."""
     births = customers_once.select(F.col("customer_key").alias("_ck"), "birth_date")
     lines = fct.join(births, fct["customer_key"] == births["_ck"], "left")
     band = dates.age_band(dates.completed_years("birth_date", "order_date"), edges)

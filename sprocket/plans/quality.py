@@ -100,6 +100,7 @@ def _models(m: Models) -> dict[str, DataFrame]:
 
 
 def duplicate_keys(m: Models) -> DataFrame:
+    """Key values found on more than one row where a key should be unique, with their counts."""
     return _union([
         check_unique(m.stg_customer, ["customer_key"], "stg_customer"),
         check_unique(m.stg_customer, ["email_address"], "stg_customer"),
@@ -110,15 +111,18 @@ def duplicate_keys(m: Models) -> DataFrame:
 
 
 def null_counts(m: Models) -> DataFrame:
+    """Rows and NULL rows of every column the warehouse rules require to be filled."""
     models = _models(m)
     return _union([check_not_null(models[name], cols, name) for name, cols in NOT_NULL_RULES])
 
 
 def accepted_value_violations(m: Models) -> DataFrame:
+    """Cleaned gender and marital-status values outside their code lists, with row counts."""
     return _union([check_accepted_values(m.stg_customer, col, vals, model) for model, col, vals in ACCEPTED_RULES])
 
 
 def orphan_keys(m: Models) -> DataFrame:
+    """Foreign keys of the sales and returns facts that match no customer, product or territory."""
     rels = [
         (m.stg_sales, "customer_key", m.stg_customer, "customer_key", "stg_sales.customer_key->stg_customer.customer_key"),
         (m.stg_sales, "product_key", m.stg_product, "product_key", "stg_sales.product_key->stg_product.product_key"),
@@ -269,6 +273,7 @@ FREQUENCY_COLUMNS = (
 
 
 def value_frequencies(raw: RawTables, columns=FREQUENCY_COLUMNS) -> DataFrame:
+    """Rows and share of every raw value (NULL included) of the coded customer and product columns."""
     parts = []
     for table, cols in columns:
         df = raw.table(table)
@@ -287,6 +292,7 @@ DATE_TEXT_COLUMNS = (("customers", "birthdate"), ("calendar", "date"), ("sales_2
 
 
 def date_format_census(raw: RawTables, columns=DATE_TEXT_COLUMNS) -> DataFrame:
+    """Raw date texts per column by class: iso, us, unparsable or null."""
     parts = []
     for table, col in columns:
         df = raw.table(table)
@@ -299,6 +305,7 @@ def date_format_census(raw: RawTables, columns=DATE_TEXT_COLUMNS) -> DataFrame:
 
 
 def shard_shares(raw: RawTables) -> DataFrame:
+    """Rows and share of all sales lines held by each annual sales table."""
     counts = _union([raw.table(s).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(s).alias("table_name"), "rows") for s in raw.sales_shards])
     total = counts.agg(F.sum("rows").alias("_total"))
@@ -307,6 +314,7 @@ def shard_shares(raw: RawTables) -> DataFrame:
 
 
 def row_count_reconciliation(m: Models) -> DataFrame:
+    """Row counts from each raw source through staging to its published table, with the difference."""
     raw = m.raw
 
     def count(df: DataFrame) -> DataFrame:
@@ -433,6 +441,7 @@ def issue_table_summary(scorecard: DataFrame, severity: dict[str, str] = DEFAULT
 
 
 def misfiled_sales_lines(raw: RawTables) -> DataFrame:
+    """Lines whose order year differs from the year of the table they arrived in."""
     lines = raw.sales(tag_column="table_name").where(F.col("orderdate").isNotNull())
     table_year = F.regexp_extract("table_name", r"([0-9]{4})$", 1).cast("int")
     mis = lines.withColumn("order_year", F.year("orderdate")).where(F.col("order_year") != table_year)
@@ -443,6 +452,7 @@ def misfiled_sales_lines(raw: RawTables) -> DataFrame:
 
 def date_key_coverage(m: Models) -> DataFrame:
     # one row per calendar day: bounded by the calendar, broadcast by size
+    """Fact rows whose date key is NULL or missing from the date dimension, with the missing date range."""
     keys = m.dim_date.select(F.col("date_key").alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
 
     def cover(fact: DataFrame, name: str, key: str, day: str) -> DataFrame:

@@ -51,14 +51,17 @@ def core_measures(fct: DataFrame, group_cols: list[Column | str]) -> DataFrame:
 
 
 def kpi_by_year(fct: DataFrame) -> DataFrame:
+    """Scorecard measures per order year (from the order date, not the table a line arrived in)."""
     return core_measures(fct, [F.year("order_date").alias("order_year")])
 
 
 def kpi_by_territory(fct: DataFrame) -> DataFrame:
+    """Scorecard measures per territory key, NULL as its own row; an order spanning territories counts in each."""
     return core_measures(fct, ["territory_key"])
 
 
 def monthly_kpis(fct: DataFrame) -> DataFrame:
+    """Scorecard measures per calendar month with sales (month = its first day)."""
     return core_measures(fct, [dates.month_start("order_date").alias("month")])
 
 
@@ -203,6 +206,7 @@ def return_rate_by_category(sales: DataFrame, returns: DataFrame, dim_product: D
 
 
 def return_rate_by_territory(stg_sales: DataFrame, stg_return: DataFrame) -> DataFrame:
+    """Units returned over units sold per territory key; each side is totalled alone, then matched null-safely."""
     sold = stg_sales.groupBy("territory_key").agg(F.sum("order_quantity").alias("units_sold"))
     ret = stg_return.groupBy("territory_key").agg(F.sum("return_quantity").alias("units_returned"))
     return _rate_table(sold, ret, "territory_key")
@@ -230,6 +234,7 @@ def top_products(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def model_concentration(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Variants, revenue and share of all revenue per product model, to show how concentrated sales are."""
     per_product = sales.groupBy("product_key").agg(F.sum("order_line_revenue").alias("rev"))
     total = sales.agg(F.sum("order_line_revenue").alias("total"))
     m = dim_product.join(per_product, "product_key", "left").groupBy("model_name").agg(
@@ -296,6 +301,7 @@ def catalog_summary(dim_product: DataFrame) -> DataFrame:
 
 
 def weekend_sales(fct: DataFrame) -> DataFrame:
+    """Lines, orders, units, revenue and revenue share for weekdays against weekends."""
     agg = fct.groupBy(dates.weekend_flag("order_date").alias("is_weekend")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_number").alias("orders"),
@@ -309,6 +315,7 @@ def weekend_sales(fct: DataFrame) -> DataFrame:
 
 
 def territory_rollup(fct: DataFrame, territories: DataFrame) -> DataFrame:
+    """Lines and revenue by continent, country and region with every subtotal and a grand total."""
     terr = territories.select(F.col("territory_key").alias("_tk"), "continent", "country", "region")
     lines = fct.join(terr, fct["territory_key"] == terr["_tk"], "left")
     agg = lines.rollup("continent", "country", "region").agg(
@@ -350,6 +357,7 @@ def running_revenue(fct: DataFrame) -> DataFrame:
 
 
 def month_over_month_growth(fct: DataFrame) -> DataFrame:
+    """Monthly revenue beside the previous calendar month (a gap is not bridged) and the growth between them."""
     monthly = fct.groupBy(dates.month_start("order_date").alias("month")).agg(
         _zero_money(F.sum("order_line_revenue")).alias("revenue"))
     prev = monthly.select(F.add_months("month", 1).alias("_next"), F.col("revenue").alias("prev_month_revenue"))
@@ -397,6 +405,7 @@ def product_pair_counts(stg_sales: DataFrame, min_orders: int = 20) -> DataFrame
 
 
 def net_units_by_product(stg_sales: DataFrame, stg_return: DataFrame) -> DataFrame:
+    """Units sold, returned and net per product key found on either side, known or not."""
     sold = stg_sales.groupBy("product_key").agg(F.sum("order_quantity").alias("units_sold"))
     ret = stg_return.groupBy("product_key").agg(F.sum("return_quantity").alias("units_returned"))
     j = null_safe_full_join(sold, ret, ["product_key"])
@@ -408,6 +417,7 @@ def net_units_by_product(stg_sales: DataFrame, stg_return: DataFrame) -> DataFra
 
 
 def revenue_cube(sales: DataFrame) -> DataFrame:
+    """Lines and revenue for every grouping of category, territory and order year; grouping_id tells subtotals from NULL values."""
     agg = sales.cube("product_category", "territory_key", F.year("order_date").alias("order_year")).agg(
         F.grouping_id().alias("grouping_id"), F.count(F.lit(1)).alias("lines"),
         _sum_money("order_line_revenue").alias("revenue"))
@@ -429,6 +439,7 @@ def territory_month_pivot(fct: DataFrame, territory_keys=tuple(range(1, 11))) ->
 
 
 def weekly_sales(fct: DataFrame) -> DataFrame:
+    """Orders, lines and revenue per Sunday-start calendar week."""
     return fct.groupBy(F.year("order_date").alias("order_year"),
                        dates.week_of_year("order_date").alias("week_of_year")).agg(
         F.count_distinct("order_number").alias("orders"), F.count(F.lit(1)).alias("lines"),
@@ -436,6 +447,7 @@ def weekly_sales(fct: DataFrame) -> DataFrame:
 
 
 def stock_lag_by_category(sales: DataFrame) -> DataFrame:
+    """Days from stocking to sale per product category: mean, shortest and longest."""
     lagged = sales.where(F.col("order_date").isNotNull() & F.col("stock_date").isNotNull()).withColumn(
         "lag", F.datediff("order_date", "stock_date"))
     agg = lagged.groupBy("product_category").agg(
@@ -446,12 +458,14 @@ def stock_lag_by_category(sales: DataFrame) -> DataFrame:
 
 
 def dormant_products(dim_product: DataFrame, stg_sales: DataFrame) -> DataFrame:
+    """Catalogue products that appear on no sales line (returns do not count as sales)."""
     sold = stg_sales.select("product_key").where(F.col("product_key").isNotNull())
     return dim_product.join(sold, "product_key", "left_anti").select(
         "product_key", "product_name", "product_category", "product_price")
 
 
 def monthly_returns(returns: DataFrame, products: DataFrame) -> DataFrame:
+    """Return events, units, value and unpriced units per month of the return date (NULL month for unparsed dates)."""
     known = products.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_known"))
     r = returns.join(known, returns["product_key"] == known["_pk"], "left")
     return r.groupBy(dates.month_start("return_date").alias("month")).agg(
