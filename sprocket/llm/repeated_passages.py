@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sprocket.llm.tables import corpus_table, stored
 from sprocket.llm.words import SPACED, WordReader, Words, in_slices, text_buffer, window_hashes
@@ -143,7 +144,11 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "repeated": np.r_[np.zeros(len(first), bool), np.ones(len(run_doc), bool)]})
 
 
+_RESULTS = ("n_words", "n_removed", "kept")
+
+
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count and cut out the spans of every document; its own columns stay."""
     reader = WordReader(SPACED)
     for batch in in_slices(batches):
         data, offsets = text_buffer(batch.column("text"))
@@ -173,20 +178,22 @@ def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined = np.where(SPACED[source], source, np.uint8(32))[chosen]
         bounds = np.r_[0, np.cumsum(np.bincount(text[kept], stops - starts, minlength=batch.num_rows).astype(np.int64))]
         texts = pa.Array.from_buffers(pa.large_string(), batch.num_rows, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(joined)])
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "text": batch.column("text"), "n_words": words.counts().astype(np.int64),
-            "n_removed": (words.counts() - n_kept).astype(np.int64), "kept": texts.cast(pa.string())})
+        own = [name for name in batch.schema.names if name != "spans"]
+        yield pa.RecordBatch.from_arrays(
+            [*map(batch.column, own), pa.array(words.counts().astype(np.int64)), pa.array((words.counts() - n_kept).astype(np.int64)),
+             texts.cast(pa.string())], [*own, *_RESULTS])
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text, n_words, n_removed, and `kept`, its other words joined by spaces.
+    """Add n_words, n_removed and `kept` to documents: the words that stay, joined by spaces.
 
     Null and empty texts have no words. A document without an id is compared
     with nothing and keeps all words. Exact repeats of a row, id included,
-    count as one document. Columns other than doc_id and text are not used.
+    count as one document. Columns that have the names of results, `phrases`
+    or `spans` are replaced or dropped; other columns stay as they are.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
-    phrases = documents.where("doc_id is not null and text is not null").mapInArrow(_phrase_rows, "phrase long, doc_id long")
+    documents = documents.drop(*_RESULTS, "phrases", "spans").withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    phrases = documents.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(_phrase_rows, "phrase long, doc_id long")
     recurring = stored(phrases.groupBy("phrase").count().where("count > 1").select("phrase"), "recurring-phrases")
     by_document = phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
     windows = documents.join(by_document, "doc_id", "left").mapInArrow(_window_rows, _WINDOW_ROWS)
@@ -196,11 +203,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         windows.withColumn("first", first).where(F.col("repeated") | (place != F.col("first")))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     )
-    return documents.join(spans, "doc_id", "left").mapInArrow(
-        _kept_rows, "doc_id long, text string, n_words long, n_removed long, kept string")
+    found = documents.join(spans, "doc_id", "left")
+    results = T.StructType.fromDDL("n_words long, n_removed long, kept string").fields
+    return found.mapInArrow(_kept_rows, T.StructType([f for f in found.schema.fields if f.name != "spans"] + results))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left."""
-    return without_repeats(corpus_table(spark, base_dir, "documents")).select(
+    return without_repeats(corpus_table(spark, base_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -98,10 +98,17 @@ class WordReader:
         begins[cuts] = inside[cuts + 1]
         finishes[cuts - 1] = inside[cuts]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+        return self.span_hashes(self.running_sums(data), starts, ends), starts, ends
+
+    def running_sums(self, data: np.ndarray) -> np.ndarray:
+        """Sums over the bytes before each position, from which any span's hash follows."""
         self._tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self._value[data] * self._up[: len(data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self._down[starts]), starts, ends
+        return sums
+
+    def span_hashes(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * self._down[starts])
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         """Words of the texts data[offsets[i]:offsets[i+1]], in blocks of bounded size."""
