@@ -63,9 +63,9 @@ def read_ids(arrays: dict[str, np.ndarray], start: int, end: int) -> np.ndarray:
 class WordEncoder:
     """Encodes many texts with a tokenizer that never joins what white space parts.
 
-    Each distinct word is encoded once. Words of ASCII letters alone are a
-    single unit to the tokenizer, so they skip its normaliser and splitting
-    and go to its merges directly.
+    Each distinct word is encoded once. Latin letters alone are a single unit
+    to the tokenizer, and so is a full stop or comma behind them; such words
+    skip its normaliser and splitting and go to its merges directly.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -73,17 +73,26 @@ class WordEncoder:
         self._whole = Tokenizer.from_str(tokenizer_json)
         self._merges = Tokenizer.from_str(tokenizer_json)
         self._merges.normalizer = normalizers.Sequence([])
-        self._merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self._whole.get_vocab(with_added_tokens=True)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
         self._reader = WordReader(SPACED)
 
-    def _letters_only(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words and how many each has; a word's last id is marked as such in the vocabulary."""
+    @staticmethod
+    def _units(word: str) -> str:
+        """The word's units with a space between, in lower case; empty if the tokenizer has to split it."""
+        stem, end = (word[:-1], " " + word[-1]) if word[-1] in ".," else (word, "")
+        # beyond Latin letters, lower case and composed forms depend on more than the character
+        return stem.lower() + end if stem.isalpha() and max(stem) < "\u0180" and "\u0130" not in stem else ""
+
+    def _encode_units(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and how many each has; a unit's last id is marked as such in the vocabulary."""
         text = [" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]
         ids = np.array([i for e in self._merges.encode_batch_fast(text, add_special_tokens=False) for i in e.ids], np.int64)
-        return ids, np.diff(np.r_[-1, np.flatnonzero(self._ends_word[ids])]) if len(ids) else ids
+        units = np.array([1 + (" " in w) for w in words], np.int64)
+        return ids, np.diff(np.r_[-1, np.flatnonzero(self._ends_word[ids])[np.cumsum(units) - 1]]) if len(ids) else ids
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each text."""
@@ -91,8 +100,9 @@ class WordEncoder:
         _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         data = words.data.data
         distinct = [str(data[a:b], "utf-8") for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist())]
-        plain = np.array([w.isascii() and w.isalpha() for w in distinct], bool)
-        simple, sizes = self._letters_only([w.lower() for w, p in zip(distinct, plain) if p])
+        units = [self._units(w) for w in distinct]
+        plain = np.array([u != "" for u in units], bool)
+        simple, sizes = self._encode_units([u for u in units if u])
         others = [e.ids for e in self._whole.encode_batch_fast([w for w, p in zip(distinct, plain) if not p], add_special_tokens=False)]
         length = np.zeros(len(distinct), np.int64)
         length[plain], length[~plain] = sizes, [len(x) for x in others]
