@@ -89,46 +89,55 @@ class Lattice:
         covered = np.zeros(len(data), bool)
         begins = (data & 0xC0) != 0x80
         character = 1 + (data >= 0xC0).astype(np.int64) + (data >= 0xE0) + (data >= 0xF0)
-        for n, (hashes, own, chance) in pieces.by_length.items():
-            at = np.flatnonzero(begins[:max(len(data) - n + 1, 0)])
-            at = at[at + n <= end[at]]
-            wanted = pieces.reader.span_hashes(sums, at, at + n)
+        left = np.flatnonzero(begins)
+        for n, (hashes, own, chance) in pieces.by_length.items():  # from short to long
+            left = left[left + n <= end[left]]
+            wanted = pieces.reader.span_hashes(sums, left, left + n)
             place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
             hit = hashes[place] == wanted
-            at, place = at[hit], place[hit]
+            at, place = left[hit], place[hit]
             covered[at[character[at] == n]] = True
-            source.append(at), target.append(at + n), ids.append(own[place]), weight.append(chance[place])
+            for found, values in ((source, at), (target, at + n), (ids, own[place]), (weight, chance[place])):
+                found.append(values)
         # characters that are no piece are spelled in bytes
         first = np.repeat(np.flatnonzero(begins), np.diff(np.append(np.flatnonzero(begins), len(data))))
         spelled = np.flatnonzero(~covered[first])
-        source.append(spelled), target.append(spelled + 1), ids.append(pieces.byte_ids[data[spelled]])
-        weight.append(np.full(len(spelled), pieces.rare))
-        source, self.target, self.ids, weight = map(np.concatenate, (source, target, ids, weight))
-
-        left = end[source] - source
-        order = np.lexsort((source, left))
-        total = np.zeros(len(data) + 1)  # log of all ways from a position to the end of its word
-        cuts = np.flatnonzero(np.r_[True, left[order][1:] != left[order][:-1], True]) if len(order) else [0]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            edge = order[a:b]
-            ways = weight[edge] + np.where(self.target[edge] == end[source[edge]], 0.0, total[self.target[edge] % len(total)])
-            new = np.flatnonzero(np.r_[True, source[edge][1:] != source[edge][:-1]])
-            total[source[edge][new]] = np.logaddexp.reduceat(ways, new)
-        order = np.argsort(source, kind="stable")
-        source, self.target, self.ids, weight = source[order], self.target[order], self.ids[order], weight[order]
-        done = self.target == end[source]
-        self.log_chance = weight + np.where(done, 0.0, total[self.target % len(total)]) - total[source]
+        for found, values in ((source, spelled), (target, spelled + 1), (ids, pieces.byte_ids[data[spelled]]),
+                              (weight, np.full(len(spelled), pieces.rare))):
+            found.append(values)
+        source, target, ids = (np.concatenate([x.astype(np.int32) for x in parts]) for parts in (source, target, ids))
+        weight = np.concatenate(weight)
+        after = np.where(target == end[source], np.int32(len(data)), target)  # the last entry of `total` stays 0
+
+        # log of all ways from a position to the end of its word, from the last characters to the first
+        total = np.zeros(len(data) + 1)
+        left = (end[source] - source).astype(np.int32)
+        order = np.argsort(left.astype(np.int64) << 32 | source)
+        own, left, cost, onward = source[order], left[order], weight[order], after[order]
+        new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]]) if len(own) else own
+        filled = own[new]
+        steps = np.flatnonzero(np.r_[True, left[new][1:] != left[new][:-1]]).tolist() if len(own) else []
+        edges = [*new[steps].tolist(), len(own)]
+        for a, b, low, high in zip(steps, [*steps[1:], len(new)], edges[:-1], edges[1:]):
+            total[filled[a:b]] = np.logaddexp.reduceat(cost[low:high] + total[onward[low:high]], new[a:b] - low)
+        chance = weight + total[after] - total[source]
+        order = np.lexsort((-chance, source))  # likely edges first: most draws end there
+        self.source, self.target, self.ids = source[order], target[order], ids[order]
+        self.done, self.log_chance = after[order] == len(data), chance[order]
         self.chance = np.exp(self.log_chance)
-        new = np.flatnonzero(np.r_[True, source[1:] != source[:-1]]) if len(source) else source
-        run = np.cumsum(self.chance)
-        self.before = run - self.chance - np.repeat((run - self.chance)[new], np.diff(np.append(new, len(source))))
-        self.source, self.done = source, done
-        # one sorted list serves all positions: whole part the position, fraction the chance so far
-        self.steps = source + np.minimum(self.before, 1 - 1e-9)
+        self.first = np.searchsorted(self.source, np.arange(len(data) + 1))
+        run = np.cumsum(self.chance) - self.chance
+        self.before = run - run[self.first[self.source]]
 
     def take(self, at: np.ndarray, draw: np.ndarray) -> np.ndarray:
         """The edge from each position that a number from 0 to 1 falls on."""
-        return np.searchsorted(self.steps, at + np.minimum(draw, 1 - 1e-9), side="right") - 1
+        edge, open_ = self.first[at], np.arange(len(at))
+        last = self.first[at + 1] - 1
+        while len(open_):
+            open_ = open_[edge[open_] < last[open_]]
+            open_ = open_[draw[open_] >= self.before[edge[open_] + 1]]
+            edge[open_] += 1
+        return edge
 
 
 def _uniform(*parts: np.ndarray | int) -> np.ndarray:
@@ -170,6 +179,18 @@ def _best_first(doc: np.ndarray, value: np.ndarray, most: int) -> np.ndarray:
     return order[np.arange(len(order)) - np.repeat(new, np.diff(np.append(new, len(order)))) < most]
 
 
+def _highest(doc: np.ndarray, value: np.ndarray, most: int) -> np.ndarray:
+    """The same where the entries of each document stand together."""
+    new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else doc
+    group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(doc))))
+    value, found = value.copy(), [np.empty(0, np.int64)]
+    for _ in range(most if len(doc) else 0):
+        top = np.flatnonzero((value == np.maximum.reduceat(value, new)[group]) & (value > -np.inf))
+        found.append(top)
+        value[top] = -np.inf
+    return np.sort(np.concatenate(found))
+
+
 def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds: np.ndarray, k: int):
     """Up to `k` distinct paths for each document, by perturbed best-first search.
 
@@ -204,6 +225,8 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
         highest = np.zeros(n)
         highest[active] = level
         value = place - np.log(np.exp(np.minimum(place - highest[doc[split]], 700)) - np.log(_uniform(noise[word[split]], edge[split], -2 - sample)))
+        high = _highest(doc[split], value, k - sample)
+        split, value = split[high], value[high]
         joined = {name: np.concatenate([queue[name], new]) for name, new in (
             ("doc", doc[split]), ("value", value), ("path", np.full(len(split), sample)), ("index", split), ("barred", barred[split]))}
         kept = _best_first(joined["doc"], joined["value"], k - sample)
@@ -214,13 +237,15 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
             break
         queue = {name: np.delete(values, top, axis=0) for name, values in queue.items()}
         active, level = best["doc"], best["value"]
-        words, edges, isnew, bars = [], [], [], []
+        words, edges, isnew = [], [], []
         for number, (word, edge, doc) in enumerate(paths):  # the part before the split
             limit = np.zeros(n, np.int64)
             own = best["path"] == number
             limit[active[own]] = best["index"][own]
             before = np.flatnonzero(np.arange(len(word)) < limit[doc])
-            words.append(word[before]), edges.append(edge[before]), isnew.append(np.zeros(len(before), bool))
+            words.append(word[before])
+            edges.append(edge[before])
+            isnew.append(np.zeros(len(before), bool))
         old_word, old_edge = np.zeros((2, len(active)), np.int64)
         for number, (word, edge, _) in enumerate(paths):
             own = best["path"] == number
@@ -250,7 +275,7 @@ _SAMPLE = "doc_id long, sample int, ids array<int>, log_probability double, log_
 def _sample_rows(model: bytes, k: int, sharpness: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model, sharpness)
-        for batch in in_slices(batches, size=1 << 23):
+        for batch in in_slices(batches, size=1 << 21):
             data, offsets = text_buffer(batch.column("text"))
             filled = np.flatnonzero(np.diff(offsets))
             low = int(offsets[0])
