@@ -16,28 +16,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprocket.sources.publish import fresh_folder
+
 # monotonically_increasing_id keeps the partition index in the upper 31 bits
 # and the row's position within the partition in the lower 33.
 _POSITION_BITS = 33
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    """Range partitions for numbering: as many as the input has, so each holds
-    about one input split of rows; small inputs are not spread over hundreds
-    of near-empty tasks and large ones grow with their input."""
-    if num_partitions:
-        return num_partitions
-    try:
-        return max(1, df.rdd.getNumPartitions())
-    except Exception:  # sessions without RDD access fall back to the shuffle setting
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def gapless_row_ids(df: DataFrame, order_by: Sequence[Column], id_col: str,
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N in the order of ``order_by``; rows tied on the
     whole key get their ids in an unspecified but repeatable order."""
-    n = _partitions(df, num_partitions)
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = "_sprocket_scan_id"
     keys = list(order_by) + [F.col(tie)]
     ranged = (
@@ -48,6 +39,11 @@ def gapless_row_ids(df: DataFrame, order_by: Sequence[Column], id_col: str,
         .withColumn("_sprocket_part", F.shiftright("_sprocket_mid", _POSITION_BITS))
         .withColumn("_sprocket_pos", F.col("_sprocket_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
+    # Places are stored before they are counted: counts and ids then come from
+    # the same placement, however often the rows are read.
+    path = fresh_folder(spark, "numbered")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     # One row per partition: bounded by the partition count, so it is safe
     # to order without a partition key and to broadcast.
     offsets = (

@@ -84,3 +84,16 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     others = [F.col(f"l.{c}") for c in left.columns if c not in keys] + [
         F.col(f"r.{c}") for c in right.columns if c not in keys]
     return joined.select(*key_cols, *others)
+
+
+def lookup_spreading_nulls(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
+    """Left join on a key that many rows may lack.
+
+    Rows without a key match nothing, but a plain join sends all of them to
+    one task. Here each gets a join value from its own contents instead, and
+    the condition keeps these values from matching.
+    """
+    spread = F.coalesce(F.col(key), F.xxhash64(*rows.columns))
+    return (rows.withColumn("_spread_key", spread)
+            .join(lookup, (F.col("_spread_key") == lookup[lookup_key]) & F.col(key).isNotNull(), "left")
+            .drop("_spread_key"))

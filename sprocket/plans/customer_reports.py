@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sprocket.functions import dates
 from sprocket.functions.measures import exact_ratio
-from sprocket.operators.relational import attach_totals
+from sprocket.operators.ordering import rank_within_groups
+from sprocket.operators.relational import attach_totals, lookup_spreading_nulls
 from sprocket.plans.duck import duck_date_key, duck_ratio
 from sprocket.plans.marts import with_warehouse
 from sprocket.plans.models import Models
@@ -213,7 +214,7 @@ def days_between_orders(stg_sales: DataFrame) -> DataFrame:
 def buyer_age_at_purchase(fct: DataFrame, customers_once: DataFrame, edges: tuple[int, ...] = AGE_EDGES) -> DataFrame:
     """Lines, orders, customers and revenue by the buyer's age band on each order date."""
     births = customers_once.select(F.col("customer_key").alias("_ck"), "birth_date")
-    lines = fct.join(births, fct["customer_key"] == births["_ck"], "left")
+    lines = lookup_spreading_nulls(fct, births, "customer_key", "_ck")
     band = dates.age_band(dates.completed_years("birth_date", "order_date"), edges)
     return lines.groupBy(band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_number").alias("orders"),
@@ -268,6 +269,50 @@ def age_bands_job(spark, base_dir):
     return age_bands(_m(spark, base_dir).stg_customer)
 
 
+def _worse_by_value(customers: DataFrame, value: str, worse: str, descending: bool) -> DataFrame:
+    """Add how many customers have a strictly worse value, where there are few distinct values."""
+    order = F.col(value).desc() if descending else F.col(value)
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counts = customers.groupBy(value).count().select(value, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(worse))
+    return customers.join(counts, value)
+
+
+def customer_rfm_segments(fct: DataFrame, customers_once: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Recency, frequency and monetary scores of buying customers, and the size of each segment.
+
+    A score is 1 + floor(5 x customers with a strictly worse value / all), so
+    equal values score alike. ``as_of`` defaults to the latest order date;
+    later lines do not count. Customers whose revenue is unknown are worse
+    than any with revenue.
+    """
+    lines = fct if as_of is None else fct.where(F.col("order_date") <= F.lit(as_of))
+    day = F.lit(as_of) if as_of else F.lit(lines.agg(F.max("order_date")).first()[0])
+    registered = customers_once.select("customer_key").where("customer_key is not null")
+    per_order = lines.where("customer_key is not null").groupBy("customer_key", "order_number").agg(
+        F.max("order_date").alias("last"), F.sum("order_line_revenue").alias("revenue"))
+    buyers = per_order.groupBy("customer_key").agg(
+        F.datediff(day, F.max("last")).alias("recency_days"), F.count("order_number").alias("frequency"),
+        F.sum("revenue").cast(M38).alias("monetary")).join(registered, "customer_key", "left_semi")
+    scored = _worse_by_value(_worse_by_value(buyers, "recency_days", "r_worse", True), "frequency", "f_worse", False)
+    # revenue has about as many values as there are customers: rank it without gathering them
+    ranked = rank_within_groups(scored.withColumn("_all", F.lit(1)).withColumn("_loss", -F.col("monetary")),
+                                ["_all"], "_loss", "customer_key", "_rank")
+    totals = buyers.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("monetary").isNull()).alias("_unknown"))
+    m_worse = F.coalesce(F.col("_rank") - 1 + F.col("_unknown"), F.lit(0))
+    score = lambda worse: (F.floor(5 * worse / F.col("_n")) + 1).cast("int")
+    out = ranked.crossJoin(F.broadcast(totals)).select(
+        "customer_key", "recency_days", "frequency", "monetary", score(F.col("r_worse")).alias("r_score"),
+        score(F.col("f_worse")).alias("f_score"), score(m_worse).alias("m_score")).withColumn(
+        "segment", F.concat("r_score", "f_score", "m_score"))
+    sizes = out.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_customers"))  # at most 125 rows
+    return out.join(F.broadcast(sizes), "segment").select(*out.columns, "segment_customers")
+
+
+def customer_rfm_segments_job(spark, base_dir):
+    m = _m(spark, base_dir)
+    return customer_rfm_segments(m.fct_sales, m.customers_once)
+
+
 def customer_360_job(spark, base_dir):
     m = _m(spark, base_dir)
     return customer_360(m.customers_once, m.fct_sales)
@@ -426,3 +471,15 @@ mean AS (SELECT {duck_ratio('sum(r)', 'count(*)', 1, 2, 0)} AS customer_mean_ltv
 SELECT avg_customer_ltv, avg_revenue_per_customer, customer_mean_ltv,
   CAST(avg_customer_ltv - customer_mean_ltv AS DECIMAL(38,2)) AS ltv_gap FROM fct_kpi_master, mean
 """)
+
+CUSTOMER_RFM_SEGMENTS_SQL = with_warehouse(f"""
+, b AS (SELECT customer_key, (SELECT max(order_date) FROM fct_sales) - max(order_date) AS recency_days,
+          count(DISTINCT order_number) AS frequency, CAST(sum(order_line_revenue) AS DECIMAL(38,2)) AS monetary
+        FROM fct_sales WHERE customer_key IN (SELECT customer_key FROM {_CUST}) GROUP BY 1),
+w AS (SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY recency_days DESC) - 1 AS r,
+        rank() OVER (ORDER BY frequency) - 1 AS f, rank() OVER (ORDER BY monetary NULLS FIRST) - 1 AS m FROM b),
+s AS (SELECT *, 1 + 5 * r // n AS rs, 1 + 5 * f // n AS fs, 1 + 5 * m // n AS ms FROM w)
+SELECT customer_key, CAST(recency_days AS INT) AS recency_days, frequency, monetary, CAST(rs AS INT) AS r_score,
+  CAST(fs AS INT) AS f_score, CAST(ms AS INT) AS m_score, concat(rs, fs, ms) AS segment,
+  count(*) OVER (PARTITION BY rs, fs, ms) AS segment_customers FROM s
+""")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sprocket.functions import dates, text
 from sprocket.functions.measures import exact_ratio
-from sprocket.operators.relational import attach_totals
+from sprocket.operators.relational import attach_totals, lookup_spreading_nulls
 from sprocket.plans import staging
 from sprocket.plans.duck import duck_capitalize, duck_iso, duck_key, duck_ratio, duck_us
 from sprocket.plans.marts import with_warehouse
@@ -173,7 +173,7 @@ def quality_suite(m: Models) -> DataFrame:
     customers = cust.select(F.col("customer_key").alias("_ck")).where(F.col("_ck").isNotNull()).distinct() \
         .withColumn("_cust_known", F.lit(True))
     lines = m.sales_with()
-    lines = lines.join(customers, lines["customer_key"] == customers["_ck"], "left")
+    lines = lookup_spreading_nulls(lines, customers, "customer_key", "_ck")
     line_tests = [(f"nn_{c}", "not_null", "stg_sales", c) for c in nn["stg_sales"]]
     line_tests += [(f"nnf_{c}", "not_null", "fct_sales", c) for c in nn["fct_sales"]]
     line_tests += [("rel_customer_key", "relationships", "stg_sales", "customer_key"),
@@ -480,7 +480,7 @@ def sales_line_anomalies(m: Models) -> DataFrame:
         F.col("_ck").isNotNull()).distinct().withColumn("_cust_known", F.lit(True))
     territories = m.raw.table("territories").select(F.col("salesterritorykey").alias("_tk")).where(
         F.col("_tk").isNotNull()).distinct().withColumn("_terr_known", F.lit(True))
-    lines = (sales.join(customers, sales["customer_key"] == customers["_ck"], "left")
+    lines = (lookup_spreading_nulls(sales, customers, "customer_key", "_ck")
              .join(territories, F.col("territory_key") == territories["_tk"], "left"))
     known = F.col("product_known")
     flags = {

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sprocket.functions import dates
 from sprocket.functions.measures import exact_ratio, margin_pct
 from sprocket.operators.ordering import rank_within_groups
-from sprocket.operators.relational import attach_totals, null_safe_full_join
+from sprocket.operators.relational import attach_totals, lookup_spreading_nulls, null_safe_full_join
 from sprocket.plans.duck import duck_ratio, duck_week
 from sprocket.plans.marts import with_warehouse
 from sprocket.plans.models import Models
@@ -85,7 +85,7 @@ def sales_wide(sales: DataFrame, customers_once: DataFrame, territories: DataFra
     """
     cust = customers_once.select(F.col("customer_key").alias("_ck"), "full_name")
     terr = territories.select(F.col("territory_key").alias("_tk"), "region", "country")
-    joined = (sales.join(cust, sales["customer_key"] == cust["_ck"], "left")
+    joined = (lookup_spreading_nulls(sales, cust, "customer_key", "_ck")
               .join(terr, F.col("territory_key") == terr["_tk"], "left"))
     return joined.select(
         "order_number", "order_line_item", "order_date",
@@ -598,6 +598,34 @@ def stock_lag_by_category_job(spark, base_dir):
     return stock_lag_by_category(_m(spark, base_dir).sales_with("product_category"))
 
 
+def return_lag_by_product(stg_sales: DataFrame, stg_return: DataFrame) -> DataFrame:
+    """Days from the latest sale of a product to each of its returns, per product.
+
+    A return counts from the latest sale on or before its day; without such a
+    sale or without a date it has no lag. Lines and returns are first reduced
+    to one row per product and day, so a product with very many lines adds
+    one row per day to its window.
+    """
+    sold = stg_sales.where("product_key is not null and order_date is not null").select(
+        "product_key", F.col("order_date").alias("day"), F.col("order_date").alias("sold"), F.lit(0).cast("bigint").alias("n")).distinct()
+    back = stg_return.groupBy("product_key", F.col("return_date").alias("day")).agg(F.count(F.lit(1)).alias("n")).select(
+        "product_key", "day", F.lit(None).cast("date").alias("sold"), "n")
+    upto = Window.partitionBy("product_key").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    lag = F.when(F.col("day").isNotNull(), F.datediff("day", F.max("sold").over(upto)))
+    timed = sold.unionByName(back).withColumn("lag", lag).where("n > 0")
+    known = F.when(F.col("lag").isNotNull(), F.col("n"))
+    totals = timed.groupBy("product_key").agg(
+        F.sum("n").alias("returns"), F.coalesce(F.sum(known), F.lit(0)).alias("timed_returns"), F.min("lag").alias("min_lag_days"),
+        F.sum(F.col("lag") * F.col("n")).alias("days"), F.max("lag").alias("max_lag_days"))
+    return totals.select("product_key", "returns", "timed_returns", "min_lag_days",
+                         exact_ratio("days", "timed_returns").alias("avg_lag_days"), "max_lag_days")
+
+
+def return_lag_by_product_job(spark, base_dir):
+    m = _m(spark, base_dir)
+    return return_lag_by_product(m.stg_sales, m.stg_return)
+
+
 def dormant_products_job(spark, base_dir):
     m = _m(spark, base_dir)
     return dormant_products(m.dim_product, m.stg_sales)
@@ -866,3 +894,12 @@ SELECT CAST(date_trunc('month', r.return_date) AS DATE) AS month, CAST(count(*)
   CAST(coalesce(sum(r.return_quantity) FILTER (WHERE d.product_key IS NULL), 0) AS BIGINT) AS unpriced_units
 FROM fct_returns r LEFT JOIN dim_product d ON r.product_key = d.product_key GROUP BY 1
 """)
+
+RETURN_LAG_BY_PRODUCT_SQL = with_warehouse(f"""
+, l AS (SELECT r.product_key, r.return_date - (SELECT max(s.order_date) FROM stg_sales s
+          WHERE s.product_key = r.product_key AND s.order_date <= r.return_date) AS lag FROM stg_return r),
+g AS (SELECT product_key, count(*) AS returns, count(lag) AS timed_returns, min(lag) AS lo, sum(lag) AS days, max(lag) AS hi
+      FROM l GROUP BY 1)
+SELECT product_key, returns, timed_returns, CAST(lo AS INT) AS min_lag_days, {duck_ratio('days', 'timed_returns')} AS avg_lag_days,
+  CAST(hi AS INT) AS max_lag_days FROM g
+""")

@@ -50,12 +50,16 @@ def new_version_id() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and published data.
 
-    The session's checkpoint folder (``spark.checkpoint.dir``) is preferred;
-    without one, the SQL warehouse folder is used.
+    This is the session's checkpoint folder (``spark.checkpoint.dir``). Only a
+    local session may go without one; it uses the SQL warehouse folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
-    base = conf_dir or ctx_dir or spark.conf.get("spark.sql.warehouse.dir")
+    base = conf_dir or ctx_dir
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
@@ -85,7 +89,9 @@ class Warehouse:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def current(self, table_name: str) -> TableVersion | None:

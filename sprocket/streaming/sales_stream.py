@@ -47,11 +47,11 @@ _SCORECARD_LINE_COLUMNS = ("order_number", "customer_key", "order_date", "order_
 
 def read_sales_stream(spark: SparkSession, base_dir: str, pattern: str = SALES_FILE_PATTERN,
                       files_per_batch: int = 1) -> DataFrame:
-    """Raw sales lines as a stream: every file under ``base_dir`` matching ``pattern``."""
+    """Raw sales lines as a stream: all tables under ``base_dir`` matching
+    ``pattern``, each a single file or a folder of part files."""
     return (spark.readStream.schema(SALES)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base_dir))
+            .parquet(f"{base_dir}/{pattern}"))
 
 
 def _run(writer, checkpoint: str, stop_after_batches: int | None = None):

@@ -52,3 +52,14 @@ def test_rank_within_groups_is_competition_rank(spark, rows):
     for k, g, v in data:
         want = None if v is None else 1 + sum(1 for _, g2, v2 in data if g2 == g and v2 is not None and v2 > v)
         assert got[k] == want
+
+
+def test_ids_are_gapless_with_columns_outside_the_key(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        n = 400_000
+        df = spark.range(n).select((F.col("id") % 1000).alias("k"), F.concat(F.lit("row "), "id").alias("other"))
+        ids = gapless_row_ids(df.repartition(6), [F.col("k")], "row_id")
+        assert tuple(ids.agg(F.count_distinct("row_id"), F.min("row_id"), F.max("row_id")).first()) == (n, 1, n)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -39,15 +39,6 @@ def test_product_lookup_does_not_shuffle_the_fact_by_product(models):
     assert "SortMergeJoin" not in plan
 
 
-def test_return_ids_use_range_partitioning(models):
-    # spread over several input splits, as a large returns table would be
-    returns = staging.stg_return(models.raw.table("returns_data").repartition(4))
-    plan = _plan(marts.fct_returns(returns, models.stg_product))
-    assert "rangepartitioning" in plan.lower()
-    # the only single-partition step is the offsets table, one row per range partition
-    assert plan.count("Arguments: SinglePartition") == 1
-
-
 def test_scans_read_only_needed_columns(models):
     plan = _plan(scorecard.headline_kpis(models.fct_sales))
     sales_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "ordernumber" in line]

@@ -39,3 +39,14 @@ def test_watermarked_stream_counts_each_day_once(spark, small_dir, scratch_dir):
     assert got.count() == got.select("order_date").distinct().count()
     total = Models.at(spark, small_dir).fct_sales.count()
     assert 0 < got.agg(F.sum("lines")).first()[0] <= total
+
+
+def test_stream_reads_tables_stored_as_folders(spark, small_dir, scratch_dir):
+    raw = Models.at(spark, small_dir).raw
+    for name in raw.sales_shards:
+        raw.table(name).repartition(3).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    stream = sales_stream.read_sales_stream(spark, f"{scratch_dir}/in")
+    query = (stream.writeStream.format("parquet").option("path", f"{scratch_dir}/out")
+             .option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == raw.sales().count()
