@@ -224,21 +224,27 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     candidates = listed.join(meeting, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = components(candidates)
 
-    example = sets.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = stored(documents.join(clusters.join(example, "node"), "doc_id").dropDuplicates(["node"]), "cluster-texts")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("blocks"))
+    example = sets.where("node is not null and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    # only sets of similar size can be linked: a search covers one class of sizes and the larger sets in its reach
+    edges = F.array(*map(F.lit, Blocks(percent).edges.tolist()))
+    size_class = lambda n: F.size(F.filter(edges, lambda e: e <= n))
+    smallest_partner = F.ceil(F.col("size") * percent / 100)
+    members = stored(documents.join(clusters.join(example, "node"), "doc_id").dropDuplicates(["node"]), "cluster-texts").withColumn(
+        "size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
+    blocks = members.groupBy("component", "size_class").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("blocks"))
     # a member of block i is needed in the searches of all pairs of blocks that have i
     i, k = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("k")
     searched = (
-        members.join(blocks, "component")
+        members.join(blocks, ["component", "size_class"])
         .withColumn("i", i).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"), "node", "text")
+        .select("component", "size_class", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"), "node", "text")
     )
-    links = searched.groupBy("component", "low", "high").applyInArrow(_link_rows(length, percent), "a long, b long")
+    links = searched.groupBy("component", "size_class", "low", "high").applyInArrow(_link_rows(length, percent), "a long, b long")
     linked = components(links)
-    smallest = linked.join(example, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = linked.join(example.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     group = linked.join(smallest, "component").select("node", "component_id")
-    named = example.join(group, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = example.select("node", "doc_id").join(group, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return sets.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
