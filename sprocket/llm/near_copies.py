@@ -5,10 +5,12 @@ Two documents are linked if their shingle sets have a Jaccard similarity of
 as one. The rest works on points: shingles are hashed into groups, and a set
 becomes the vector of its group counts.
 
-1. A pair that is similar enough differs in at most R shingles, so at most R
-   blocks of its two vectors differ. Each set is listed under every non-empty
-   block of its vector; there are so many blocks that one of them is equal.
-2. Sets that meet under some block form clusters of candidates. A cluster is
+1. Similar sets share most shingles, so they share one even among the rarest
+   few of each. Each set is listed under those, once for every class of sizes
+   in which a partner can be. Listing rare shingles first keeps documents
+   apart that only quote the same passage. How common a shingle is comes from
+   a table of fixed size over all documents; it sets the order and nothing else.
+2. Sets that meet under some shingle form clusters of candidates. A cluster is
    searched with a packed R-tree over count vectors: the summed coordinate
    minima of two points, or of a point and the upper corner of a tree node,
    bound the overlap from above. Pairs that survive are verified exactly.
@@ -20,7 +22,6 @@ tasks, so no link is lost and no task holds more than two blocks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,9 @@ from sprocket.llm.words import SPACED, WordReader, Words, in_slices, mix, text_b
 #: Coordinates of the vectors in the R-tree, and entries of a tree node.
 GROUPS = 32
 FANOUT = 16
+#: Slots of the table of common shingles, and of the parts in which it is added up.
+SLOTS = 1 << 24
+PART = 1 << 14
 #: Characters of text in one block of a large cluster.
 BLOCK_CHARS = 4_000_000
 
@@ -56,81 +60,79 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[one], text[one]
 
 
-class Blocks:
-    """How vectors are cut into blocks: by classes of set sizes, for a similarity in percent."""
-
-    def __init__(self, percent: int):
-        self.percent, edges = percent, [1]
-        while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
-        self.edges = np.array(edges)
-        # the most shingles in which a pair can differ, if its smaller set is in the class
-        self.differ = (100 - percent) * (self.edges[1:] - 1) // percent
-        self.blocks = np.array([self._enough(n, r) for n, r in zip(edges, self.differ.tolist())])
-
-    @staticmethod
-    def _enough(size: int, differ: int) -> int:
-        """Blocks so that a set of this size fills more than `differ` of them, but for four deviations."""
-        m = differ + 1
-        while m < 64 * size:
-            load = size / m
-            filled = m * -math.expm1(-load)
-            spread = math.sqrt(max(0.0, m * math.exp(-load) * (1 - (1 + load) * math.exp(-load))))
-            if filled - 4 * spread > differ + 0.5:
-                break
-            m += 1 + m // 20
-        return m
-
-    def size_class(self, sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.edges, sizes, side="right") - 1
-
-    def keys(self, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all non-empty blocks with their text, for every class that a similar smaller set can be in."""
-        own = self.size_class(np.maximum(sizes, 1))
-        least = self.size_class(np.maximum(-(-sizes * self.percent // 100), 1))
-        keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for step in range(int((own - least).max(initial=-1)) + 1):
-            used = own - step
-            active = (sizes > 0) & (used >= least) & (self.differ[used] > 0)
-            chosen = active[text]
-            n = np.where(active, self.blocks[used], 0)
-            base = np.cumsum(n) - n
-            # a block's key is a linear hash of its group counts
-            slot = base[text[chosen]] + (mix(hashes[chosen]) % n[text[chosen]].astype(np.uint64)).astype(np.int64)
-            total, size = np.zeros(int(n.sum()), np.uint64), np.zeros(int(n.sum()), np.int32)
-            np.add.at(total, slot, mix(hashes[chosen] ^ np.uint64(0x5851F42D4C957F2D)))
-            np.add.at(size, slot, 1)
-            owner = np.repeat(np.arange(len(sizes)), n)
-            block = np.arange(len(owner)) - base[owner]
-            place = mix(used[owner].astype(np.uint64) << np.uint64(40) | block.astype(np.uint64))
-            filled = size > 0
-            keys.append(mix(total[filled] ^ place[filled]))
-            owners.append(owner[filled])
-            # sets that fill too few blocks meet each other under one more key
-            few = np.flatnonzero(active & (np.bincount(owner[filled], minlength=len(sizes)) <= self.differ[used]))
-            keys.append(mix(used[few].astype(np.uint64) + np.uint64(1 << 60)))
-            owners.append(few)
-        return np.concatenate(keys), np.concatenate(owners)
-
-
-def _set_rows(length: int, percent: int):
+def _slot_counts(length: int):
+    """Per partition, how many sets have a shingle in each slot, in parts of the table."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, blocks = WordReader(SPACED, lower=True), Blocks(percent)
+        reader, counts = WordReader(SPACED, lower=True), np.zeros(SLOTS, np.int32)
+        for batch in in_slices(batches):
+            hashes, _ = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
+            np.add.at(counts, (hashes % np.uint64(SLOTS)).astype(np.int64), 1)
+        filled = np.flatnonzero(counts.reshape(-1, PART).any(axis=1))
+        parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PART)[filled]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(filled, pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+    return rows
+
+
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each part and put them on a scale of bytes, by deviations from the mean."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+            sums.setdefault(part, np.zeros(PART, np.int64))
+            sums[part] += np.frombuffer(counts.as_buffer(), np.uint8)
+    levels = [np.clip(64 + 8 * (n - n.mean()) / np.sqrt(n.mean() + 1), 0, 255).astype(np.uint8).tobytes() for n in sums.values()]
+    yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()), "levels": pa.array(levels, pa.binary())})
+
+
+def commonness(documents: DataFrame, length: int) -> np.ndarray:
+    """How common shingles are, by slots of their hashes: a table of SLOTS bytes, whatever the number of documents."""
+    counts = documents.select("text").mapInArrow(_slot_counts(length), "part int, counts binary")
+    table = np.zeros((SLOTS // PART, PART), np.uint8)
+    for part, levels in counts.repartition("part").mapInArrow(_levels, "part int, levels binary").collect():
+        table[part] = np.frombuffer(levels, np.uint8)
+    return table.ravel()
+
+
+def size_edges() -> np.ndarray:
+    """Smallest set size of each class; a class reaches a quarter further than its start."""
+    edges = [1]
+    while edges[-1] < 1 << 40:
+        edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4))
+    return np.array(edges)
+
+
+def rarest_shingles(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, percent: int,
+                    common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each set's rarest shingles that similar sets share one of them, with the text of each."""
+    order = np.lexsort((hashes, common[(hashes % np.uint64(SLOTS)).astype(np.int64)], text))
+    owner = text[order]
+    rank = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[owner]
+    listed = rank <= (sizes - -(-sizes * percent // 100))[owner]
+    return hashes[order[listed]], owner[listed]
+
+
+def _set_rows(length: int, percent: int, common: np.ndarray):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, edges = WordReader(SPACED, lower=True), size_edges()
         for batch in in_slices(batches):
             hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
             sizes = np.bincount(text, minlength=batch.num_rows)
             signature = np.zeros(batch.num_rows, np.uint64)
             np.add.at(signature, text, mix(hashes))
             _, first = np.unique(signature, return_index=True)  # equal sets of a slice are listed once
-            listed = np.zeros(batch.num_rows, bool)
-            listed[first] = True
-            keys, owner = blocks.keys(hashes[listed[text]], text[listed[text]], np.where(listed, sizes, 0))
-            order = np.argsort(owner, kind="stable")
-            bounds = np.r_[0, np.cumsum(np.bincount(owner, minlength=batch.num_rows))].astype(np.int32)
+            once = np.zeros(batch.num_rows, bool)
+            once[first] = True
+            rare, owner = rarest_shingles(hashes[once[text]], text[once[text]], np.where(once, sizes, 0), percent, common)
+            least = np.searchsorted(edges, -(-sizes * percent // 100), side="right")[owner]
+            classes = np.searchsorted(edges, sizes, side="right")[owner] - least + 1
+            begin = np.repeat(np.cumsum(classes) - classes, classes)
+            size_class = np.repeat(least, classes) + np.arange(len(begin)) - begin
+            keys = mix(np.repeat(rare, classes) + mix(size_class))
+            bounds = np.r_[0, np.cumsum(np.bincount(np.repeat(owner, classes), minlength=batch.num_rows))].astype(np.int32)
+            listed = pa.StructArray.from_arrays([pa.array(size_class, pa.int32()), pa.array(keys.view(np.int64))], ["size_class", "key"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_shingles": sizes.astype(np.int64),
-                "node": pa.array(signature.view(np.int64), mask=sizes == 0),
-                "keys": pa.ListArray.from_arrays(bounds, keys[order].view(np.int64))})
+                "node": pa.array(signature.view(np.int64), mask=sizes == 0), "keys": pa.ListArray.from_arrays(bounds, listed)})
     return rows
 
 
@@ -217,30 +219,38 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     Columns other than doc_id and text are not used.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
-    sets = stored(documents.mapInArrow(_set_rows(length, percent), "doc_id long, n_shingles long, node long, keys array<long>"), "shingle-sets")
-    listed = sets.select("node", F.explode("keys").alias("key"))
-    meeting = stored(listed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-                     .where("hub != other").select("key", "hub"), "meeting-blocks")
-    candidates = listed.join(meeting, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = components(candidates)
+    sets = stored(documents.mapInArrow(
+        _set_rows(length, percent, commonness(documents, length)),
+        "doc_id long, n_shingles long, node long, keys array<struct<size_class int, key long>>"), "shingle-sets")
+    # a set is a separate member of each class of sizes, so that chains of candidates do not run through all sizes
+    member = F.xxhash64("node", "size_class")
+    listed = sets.select("node", F.inline("keys")).select(member.alias("member"), "key")
+    meeting = stored(listed.groupBy("key").agg(F.min("member").alias("hub"), F.max("member").alias("other"))
+                     .where("hub != other").select("key", "hub"), "meeting-shingles")
+    candidates = listed.join(meeting, "key").where("member != hub").select(F.col("member").alias("a"), F.col("hub").alias("b"))
+    clusters = components(candidates).withColumnRenamed("node", "member")
 
     example = sets.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    # only sets of similar size can be linked: a search covers one class of sizes and the larger sets in its reach
-    edges = F.array(*map(F.lit, Blocks(percent).edges.tolist()))
+    edges = F.array(*map(F.lit, size_edges().tolist()))
     size_class = lambda n: F.size(F.filter(edges, lambda e: e <= n))
     smallest_partner = F.ceil(F.col("size") * percent / 100)
-    members = stored(documents.join(clusters.join(example, "node"), "doc_id").dropDuplicates(["node"]), "cluster-texts").withColumn(
-        "size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
-    blocks = members.groupBy("component", "size_class").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("blocks"))
+    placed = (
+        example.withColumn("size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
+        .withColumn("member", member).join(clusters, "member")
+        .groupBy("node", "doc_id").agg(F.collect_list("component").alias("components"))
+    )
+    members = stored(documents.join(placed, "doc_id").dropDuplicates(["node"]), "cluster-texts").withColumn(
+        "component", F.explode("components")).drop("components")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("blocks"))
     # a member of block i is needed in the searches of all pairs of blocks that have i
     i, k = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("k")
     searched = (
-        members.join(blocks, ["component", "size_class"])
+        members.join(blocks, "component")
         .withColumn("i", i).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", "size_class", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"), "node", "text")
+        .select("component", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"), "node", "text")
     )
-    links = searched.groupBy("component", "size_class", "low", "high").applyInArrow(_link_rows(length, percent), "a long, b long")
+    links = searched.groupBy("component", "low", "high").applyInArrow(_link_rows(length, percent), "a long, b long")
     linked = components(links)
     smallest = linked.join(example.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     group = linked.join(smallest, "component").select("node", "component_id")
