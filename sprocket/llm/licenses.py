@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from sprocket.llm.tables import corpus_table, let
 
-#: Words without which a sentence says nothing about licensing.
-LICENSING_WORDS = r"(?i)\b(licen[cs]e[ds]?|copyright|warrant(y|ies)|permission|redistributions?|public domain|liable)\b|\bcc (by|0)\b"
+#: What may stand between two words: quotes, marks and white space, which are one space in normalised text.
+_GAP = "[\"'`*#“”‘’\\s]+"
+
+#: Words without which a sentence says nothing about licensing; every known sentence has some of them.
+LICENSING_WORDS = (
+    r"(?i)\b(licen[cs]e|copyright|warrant(y|ies)|permission|redistribution|public domain|liable|cc by|creative commons"
+    r"|all rights reserved|endorse or promote|(?<!#)cc ?0(?![0-9a-z]))"
+).replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
 
 #: Identifier and pattern of known licence sentences, matched on normalised text (lower case, single spaces, no quotes).
 LICENSE_SENTENCES = [
@@ -28,7 +34,7 @@ LICENSE_SENTENCES = [
     ("MITName", r"(released|licensed|available|distributed) under (the )?(terms of the )?mit licen[cs]e"),
     ("MITPermission", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MITNotice", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions"),
-    ("MITAsIs", r"the software is provided as is, without warranty of any kind"),
+    ("MITAsIs", r"the software is provided as is ?, without warranty of any kind"),
     ("MITLiability", r"in no event shall the authors or copyright holders be liable"),
     ("ISCPermission", r"permission to use, copy, modify, and(/or)? distribute this software for any purpose with or without fee is hereby granted"),
     ("BSDName2", r"(released|licensed|available|distributed) under (the )?(simplified|2-clause|two-clause) bsd licen[cs]e"),
@@ -56,7 +62,7 @@ LICENSE_SENTENCES = [
     ("CCBYNC", r"(cc by-nc|creative commons attribution-noncommercial)( \d\.\d)?"),
     ("CCBYSA", r"(cc by-sa|creative commons attribution-sharealike)( \d\.\d)?"),
     ("CCBY", r"(cc by|creative commons attribution)( \d\.\d)?"),
-    ("CC0", r"(cc0|creative commons zero)"),
+    ("CC0", r"(\bcc ?0(?![0-9a-z])|creative commons zero)"),
     ("Unlicense", r"this is free and unencumbered software released into the public domain"),
     ("AllRights", r"all rights reserved"),
 ]
@@ -93,13 +99,16 @@ LICENSE_RULES = [
     ("CC-BY", ["CCBY"]),
     ("CC0-1.0", ["CC0"]),
     ("Unlicense", ["Unlicense"]),
+    # a notice rather than a licence: it is reported beside the licences that a text grants
+    ("All-Rights-Reserved", ["AllRights"]),
 ]
 
-_SENTENCE_ENDS = r"(?<=[.!?])\s+|\n\s*\n|\n(?=\s*(?i:licensed|released|copyright|this (?:work|file|program|software|source)) )"
+#: The point of "v. 2.0" ends no sentence.
+_SENTENCE_ENDS = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n|\n(?=\s*(?i:licensed|released|copyright|this (?:work|file|program|software|source)) )"
 
 
 def _normalised(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), "[\"'`*#“”‘’\\s]+", " ")
+    plain = F.regexp_replace(F.lower(sentence), _GAP, " ")
     return F.regexp_replace(F.trim(plain), r"[.!?\s]+$", "")
 
 

@@ -91,6 +91,45 @@ def test_licenses(spark):
     assert found[6].sentence_ids == ["Unknown"] and found[6].unmatched_sentences == 1
 
 
+def test_every_known_license_sentence_is_found_alone(spark):
+    # the shortest wording of each known sentence
+    wordings = {
+        "ApacheLic2": "Licensed under the Apache License, Version 2.0", "ApacheCopyAt": "You may obtain a copy of the License at",
+        "ApacheNoUse": "you may not use this file except in compliance with the License",
+        "ApacheAsIs": 'distributed under the License is distributed on an "AS IS" BASIS',
+        "ApacheSeeLic": "See the License for the specific language governing permissions", "MITName": "Released under the MIT License",
+        "MITPermission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "MITNotice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions",
+        "MITAsIs": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND',
+        "MITLiability": "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE",
+        "ISCPermission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "BSDName2": "Released under the 2-clause BSD license", "BSDName3": "Released under the BSD license",
+        "BSDPermission": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "BSDSource": "Redistributions of source code must retain the above copyright notice",
+        "BSDBinary": "Redistributions in binary form must reproduce the above copyright notice",
+        "BSDEndorse": "may be used to endorse or promote products derived from this software",
+        "BSDAsIs": 'THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES',
+        "BSDLiability": "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL",
+        "AGPL3": "GNU Affero General Public License", "LGPL3Later": "GNU Lesser General Public License, version 3 or any later version",
+        "LGPL3": "GNU Lesser General Public License, version 3", "LGPL21": "GNU Lesser General Public License, version 2.1",
+        "LGPL21Later": "GNU Lesser General Public License, version 2.1 or any later version",
+        "GPL3Later": "GNU General Public License, version 3 or any later version", "GPL3": "GNU General Public License version 3",
+        "GPL2Later": "GNU General Public License, version 2 or any later version", "GPL2": "GNU General Public License version 2",
+        "GPLNoWarranty": "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY",
+        "GPLCopy": "You should have received a copy of the GNU General Public License",
+        "MPL2": "subject to the terms of the Mozilla Public License, v. 2.0", "CCBYNCSA": "CC BY-NC-SA 4.0", "CCBYNCND": "CC BY-NC-ND 4.0",
+        "CCBYNC": "Creative Commons Attribution-NonCommercial", "CCBYSA": "CC\nBY-SA", "CCBY": "under Creative Commons Attribution 4.0",
+        "CC0": "available under CC0 1.0", "Unlicense": "This is free and unencumbered software released into the public\ndomain",
+        "AllRights": "All rights reserved"}
+    assert set(wordings) == {name for name, _ in licenses.LICENSE_SENTENCES}
+    df = spark.createDataFrame([(k, t + ".") for k, t in enumerate(wordings.values())], "doc_id long, text string")
+    rows = sorted(licenses.declared_licenses(df).collect())
+    assert {name: r.sentence_ids for name, r in zip(wordings, rows)} == {name: [name] for name in wordings}
+    assert rows[-1].licenses == ["All-Rights-Reserved"] and rows[-1].unmatched_sentences == 0
+    colour = spark.createDataFrame([(1, "color: #cc0000; border: #cc0")], "doc_id long, text string")
+    assert licenses.declared_licenses(colour).first().sentence_ids == []
+
+
 def test_url_rules(spark, small_dir):
     con = duckdb.connect()
     con.execute(f"create view pages as select * from '{small_dir}/pages.parquet'")
