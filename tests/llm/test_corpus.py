@@ -80,6 +80,23 @@ def test_ngram_scores(spark, documents):
     assert all(r.score < 0 for r in rows)
 
 
+def test_ngram_scores_use_all_word_pairs(documents):
+    rows = ngram_model.score(documents, ngram_model.train(documents)).collect()
+    sequences = [SPACED_WORD.findall(lower(t)) + ["\0end"] for _, t in texts(documents)]
+    words = Counter(w for s in sequences for w in s)
+    pairs = Counter(p for s in sequences for p in zip(["\0begin", *s], s))
+    total, followers = Counter(), Counter()
+    for (context, _), n in pairs.items():
+        total[context] += n
+        followers[context] += 1
+    size = sum(words.values()) + len(words) + 1
+    score = lambda s: sum(np.log10((pairs[c, w] - 0.75 + 0.75 * followers[c] * (words[w] + 1) / size) / total[c]) for c, w in zip(["\0begin", *s], s))
+    expected = sorted((i, len(s), score(s)) for (i, _), s in zip(texts(documents), sequences))
+    # stored probabilities are rounded to a 28th of a power of ten
+    for (i, n, exact), got in zip(expected, sorted((r.doc_id, r.n_tokens, r.score) for r in rows), strict=True):
+        assert got[:2] == (i, n) and abs(got[2] - exact) < 0.02 * n
+
+
 def test_licenses(spark):
     # sentences of public licences in made-up texts
     rows = [(1, "Some text\nReleased under the MIT License.", ["MIT"]), (2, None, []), (3, "", []),
