@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Between stages
 they are stored, so a stage is computed once and can be resumed from.
+
+Ids may be missing or repeated, so stages tell rows apart by a key of their
+own, `row_key`. The first stage adds it and it is stored with the documents.
 """
 
 from __future__ import annotations
@@ -18,9 +21,33 @@ from sprocket.llm.tables import corpus_table, stored
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+#: Column with the key of each row.
+ROW_KEY = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Number the rows in the order of their ids, those without an id last; each row gets a key of its own.
+
+    A second reading may number rows differently, so the keys hold once the result is stored.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.col(ROW_KEY)]  # the place in the scan spreads rows of one id
+    scanned = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    return scanned.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs if ROW_KEY in docs.columns else stored(with_row_keys(docs), "row-keys")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keys and texts, for operators that tell documents apart by doc_id."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language the model cannot tell."""
     model = language.train(docs.where(~language.held_out(F.col("doc_id"))))
+    docs = with_row_keys(docs)
     judged = language.predict_languages(docs, model)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return judged.where(known).select(docs.columns)
@@ -28,22 +55,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; repeated rows are near copies too."""
-    groups = near_copies.near_copy_groups(docs, length=5, percent=80)
-    extra = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    docs = _keyed(docs)
+    groups = near_copies.near_copy_groups(_by_key(docs), length=5, percent=80)
+    extra = groups.where("component_id != doc_id").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(extra, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that stand in an earlier document; documents of which nothing is left go."""
-    cut = repeated_passages.without_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    docs = _keyed(docs)
+    renamed = docs.withColumnsRenamed({"doc_id": "own_id", ROW_KEY: "doc_id"})
+    cut = repeated_passages.without_repeats(renamed).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return cut.withColumnsRenamed({"doc_id": ROW_KEY, "own_id": "doc_id"}).withColumn("text", text).withColumn(
+        "n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are contaminated by the benchmark."""
-    judged = phrase_index.contamination(docs, corpus_table(spark, base_dir, "benchmark"))
-    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = _keyed(docs)
+    judged = phrase_index.contamination(_by_key(docs), corpus_table(spark, base_dir, "benchmark"))
+    contaminated = judged.where("contaminated").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(contaminated, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
