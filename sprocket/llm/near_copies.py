@@ -131,7 +131,7 @@ def _set_rows(length: int, percent: int, common: np.ndarray):
             bounds = np.r_[0, np.cumsum(np.bincount(np.repeat(owner, classes), minlength=batch.num_rows))].astype(np.int32)
             listed = pa.StructArray.from_arrays([pa.array(size_class, pa.int32()), pa.array(keys.view(np.int64))], ["size_class", "key"])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_shingles": sizes.astype(np.int64),
+                "doc_id": batch.column("doc_id"), "digest": batch.column("digest"), "n_shingles": sizes.astype(np.int64),
                 "node": pa.array(signature.view(np.int64), mask=sizes == 0), "keys": pa.ListArray.from_arrays(bounds, listed)})
     return rows
 
@@ -218,10 +218,11 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     so fall into one group; a document without an id takes its group's id.
     Columns other than doc_id and text are not used.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
+    # ids may be repeated with different texts, so a text is found again by its id and digest
+    documents = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest"))
     sets = stored(documents.mapInArrow(
         _set_rows(length, percent, commonness(documents, length)),
-        "doc_id long, n_shingles long, node long, keys array<struct<size_class int, key long>>"), "shingle-sets")
+        "doc_id long, digest long, n_shingles long, node long, keys array<struct<size_class int, key long>>"), "shingle-sets")
     # a set is a separate member of each class of sizes, so that chains of candidates do not run through all sizes
     member = F.xxhash64("node", "size_class")
     listed = sets.select("node", F.inline("keys")).select(member.alias("member"), "key")
@@ -231,16 +232,16 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     clusters = components(candidates).withColumnRenamed("node", "member")
 
     example = sets.where("node is not null and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+        F.min(F.struct("doc_id", "digest")).alias("text"), F.max("n_shingles").alias("size")).select("node", "text.*", "size")
     edges = F.array(*map(F.lit, size_edges().tolist()))
     size_class = lambda n: F.size(F.filter(edges, lambda e: e <= n))
     smallest_partner = F.ceil(F.col("size") * percent / 100)
     placed = (
         example.withColumn("size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
         .withColumn("member", member).join(clusters, "member")
-        .groupBy("node", "doc_id").agg(F.collect_list("component").alias("components"))
+        .groupBy("node", "doc_id", "digest").agg(F.collect_list("component").alias("components"))
     )
-    members = stored(documents.join(placed, "doc_id").dropDuplicates(["node"]), "cluster-texts").withColumn(
+    members = stored(documents.join(placed, ["doc_id", "digest"]).dropDuplicates(["node"]), "cluster-texts").withColumn(
         "component", F.explode("components")).drop("components")
     blocks = members.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("blocks"))
     # a member of block i is needed in the searches of all pairs of blocks that have i

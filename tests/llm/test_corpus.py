@@ -295,6 +295,15 @@ def test_near_copies(documents, length, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_of_texts_that_share_an_id(spark):
+    # made up for the test: each id has two different texts, and each text a near copy under another id
+    text = lambda name, end: " ".join(f"{name}{k}" for k in range(100)) + end
+    rows = [(i, text(f"{name}{n}_", end)) for n in range(6) for i, name, end in
+            [(10 * n, "a", ""), (10 * n, "b", ""), (10 * n + 1, "a", " x"), (10 * n + 2, "b", " y")]]
+    groups = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(groups) == 24 and all(r.component_id == r.doc_id // 10 * 10 for r in groups)
+
+
 def test_spanning_links_join_a_chain_in_any_tree():
     base = np.random.default_rng(5).integers(0, 1 << 60, 400).astype(np.uint64)
     sets = [base[4 * k:4 * k + 200] for k in range(40)]
