@@ -4,27 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Copies of a lookup table too large to broadcast, so that a hot key's rows are joined by as many tasks.
+LOOKUP_SALTS = 16
+
+
+def broadcastable(df: DataFrame) -> bool:
+    """Whether Spark's own size estimate of ``df`` is within its broadcast limit."""
+    try:
+        limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    except PySparkAttributeError:  # remote sessions do not show plans; Spark then chooses alone
+        return True
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
-                dim_key: str | None = None, salt_buckets: int = 0) -> DataFrame:
+                dim_key: str | None = None, salt_buckets: int | None = None) -> DataFrame:
     """Left equi-join that attaches ``cols`` of a dimension to each fact row.
 
     Unmatched fact rows stay, with NULL attributes. Only the key and the
-    requested columns of the dimension are read. The join strategy is left to
-    Spark: it broadcasts the dimension when its estimated size is under the
-    broadcast threshold and otherwise shuffles both sides; adaptive execution
-    splits a hot key's partition when one key holds much of the fact.
-
-    ``salt_buckets`` > 1 salts the join explicitly for clusters where the
-    dimension is too large to broadcast and adaptive skew handling is off:
-    each fact row gets a salt from a hash of its own values, the dimension is
-    repeated once per salt, and a hot key's rows spread over that many tasks.
+    requested columns of the dimension are read. Spark broadcasts the
+    dimension when its estimated size is under the broadcast threshold.
+
+    A larger dimension is joined by shuffling both sides, and one key may hold
+    much of the fact. So each fact row gets a salt from a hash of its own
+    values, the dimension is repeated once per salt, and a hot key's rows
+    spread over that many tasks. ``salt_buckets`` sets the number of salts; 0
+    joins without.
     """
     dk = dim_key or key
     narrowed = dim.select(F.col(dk).alias(f"_lk_{key}"), *cols)
+    if salt_buckets is None:
+        salt_buckets = 0 if broadcastable(narrowed) else LOOKUP_SALTS
     if salt_buckets > 1:
         salted_fact = fact.withColumn("_lk_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets)))
         salted_dim = narrowed.withColumn("_lk_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
@@ -97,3 +112,15 @@ def lookup_spreading_nulls(rows: DataFrame, lookup: DataFrame, key: str, lookup_
     return (rows.withColumn("_spread_key", spread)
             .join(lookup, (F.col("_spread_key") == lookup[lookup_key]) & F.col(key).isNotNull(), "left")
             .drop("_spread_key"))
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, with its number from 1 in ``copy`` in place of it.
+
+    Numbers are made block by block, so a row repeated very often needs little memory.
+    """
+    block = 1 << 16
+    blocks = F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / block)))
+    last = F.least(F.lit(block).cast("bigint"), F.col(times) - F.col("_block") * block)
+    return (rows.withColumn("_block", blocks).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), last)))
+            .withColumn("copy", F.col("copy") + F.col("_block") * block).drop("_block", times))

@@ -14,6 +14,8 @@ resolved by readers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sprocket.plans import marts, staging
@@ -66,6 +68,21 @@ def publish_scorecard(wh: Warehouse, build_id: str) -> TableVersion:
     return wh.publish("fct_kpi_master", kpis, description=KPI_TABLE_DESCRIPTION, build_id=build_id)
 
 
+def publish_missing(raw: RawTables, wh: Warehouse, names: Sequence[str]) -> None:
+    """Publish those of the given dimensions and facts that the warehouse lacks."""
+    build_id = new_version_id()
+    missing = [n for n in PUBLISHED_TABLES if n in names and wh.current(n) is None]
+    if {"fct_sales", "fct_returns"} & set(missing) and wh.current("dim_product") is None:
+        missing = ["dim_product", *(n for n in missing if n != "dim_product")]
+    for name in missing:
+        if name == "fct_sales":
+            publish_sales(raw, wh, build_id)
+        elif name == "fct_returns":
+            publish_returns(raw, wh, build_id)
+        else:
+            wh.publish(name, getattr(Models(raw), name), build_id=build_id)
+
+
 def row_counts(spark: SparkSession, versions: list[TableVersion]) -> DataFrame:
     """(table_name, row_count) of the given published versions."""
     return spark.createDataFrame([(v.table_name, v.row_count) for v in versions],

@@ -23,6 +23,11 @@ STG_CUSTOMER_COLUMNS = [
     "total_children", "education_level", "occupation", "is_home_owner", "email_address", "annual_income",
 ]
 
+STG_SALES_COLUMNS = [
+    "order_date", "stock_date", "order_number", "order_line_item", "product_key", "customer_key", "territory_key",
+    "order_quantity",
+]
+
 FCT_SALES_COLUMNS = [
     "order_number", "order_line_item", "product_key", "customer_key", "territory_key", "order_date",
     "order_date_key", "stock_date", "order_quantity", "product_price", "product_cost",
@@ -101,12 +106,7 @@ def dim_territory(territories: DataFrame) -> DataFrame:
         F.col("salesterritorykey").cast("int").alias("territory_key"), "region", "country", "continent")
 
 
-def price_lines(stg_sales: DataFrame, products: DataFrame, extra: tuple[str, ...] = (),
-                salt_buckets: int = 0) -> DataFrame:
-    """Attach the product's current price and cost (and any ``extra`` product
-    attributes, in the same single join) and derive the line measures."""
-    priced = lookup_join(stg_sales, products, "product_key", ["product_price", "product_cost", *extra],
-                         salt_buckets=salt_buckets)
+def _with_measures(priced: DataFrame) -> DataFrame:
     revenue = measures.line_revenue("order_quantity", "product_price")
     cost = measures.line_revenue("order_quantity", "product_cost")
     return (
@@ -116,16 +116,14 @@ def price_lines(stg_sales: DataFrame, products: DataFrame, extra: tuple[str, ...
     )
 
 
-def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ...] = (),
-              salt_buckets: int = 0) -> DataFrame:
-    """One row per order line with price, cost, revenue, cost, profit and margin.
+def price_lines(stg_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach the product's current price and cost and derive the line measures."""
+    return _with_measures(lookup_join(stg_sales, products, "product_key", ["product_price", "product_cost"]))
 
-    ``extra`` names dimension attributes to carry along (after the fact's own
-    columns), so reports that need them do not join the dimension twice.
-    ``salt_buckets`` salts the product lookup (see ``lookup_join``).
-    """
-    priced = price_lines(stg_sales, dim_product, extra, salt_buckets)
-    return priced.select(
+
+def value_lines(priced: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The sales fact's columns from lines that carry a price and a cost, and ``extra`` columns of theirs."""
+    return _with_measures(priced).select(
         "order_number", "order_line_item", "product_key", "customer_key", "territory_key", "order_date",
         dates.date_key("order_date").cast("int").alias("order_date_key"),
         "stock_date", "order_quantity", "product_price", "product_cost",
@@ -135,6 +133,19 @@ def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ..
     )
 
 
+def fct_sales(stg_sales: DataFrame, dim_product: DataFrame, extra: tuple[str, ...] = (),
+              salt_buckets: int | None = None) -> DataFrame:
+    """One row per order line with price, cost, revenue, cost, profit and margin.
+
+    ``extra`` names dimension attributes to carry along (after the fact's own
+    columns), so reports that need them do not join the dimension twice.
+    ``salt_buckets`` salts the product lookup (see ``lookup_join``).
+    """
+    priced = lookup_join(stg_sales, dim_product, "product_key", ["product_price", "product_cost", *extra],
+                         salt_buckets=salt_buckets)
+    return value_lines(priced, extra)
+
+
 def price_returns(stg_return: DataFrame, products: DataFrame) -> DataFrame:
     """Return events with date key, list price and value (no surrogate id)."""
     priced = lookup_join(stg_return, products, "product_key", ["product_price"])

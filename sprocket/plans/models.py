@@ -12,7 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprocket.operators.relational import lookup_join
 from sprocket.plans import marts, staging
+from sprocket.sources.publish import Warehouse
 from sprocket.sources.schemas import SALES_SHARDS
 from sprocket.sources.tables import RawTables
 
@@ -20,16 +22,18 @@ from sprocket.sources.tables import RawTables
 class Models:
     """Staging views and marts over the raw tables of one base folder."""
 
-    def __init__(self, raw: RawTables, lookup_salt: int = 0):
-        """``lookup_salt`` > 1 salts the fact-to-product lookups, for clusters
-        where the catalogue is too large to broadcast and adaptive skew
-        handling is off; by default Spark picks the join."""
+    def __init__(self, raw: RawTables, lookup_salt: int | None = None):
+        """``lookup_salt`` sets the salts of the fact-to-product lookups; by
+        default they are salted if the catalogue is too large to broadcast."""
         self.raw = raw
         self.lookup_salt = lookup_salt
 
     @classmethod
-    def at(cls, spark: SparkSession, base_dir: str, sales_shards=SALES_SHARDS) -> "Models":
-        return cls(RawTables(spark, base_dir, sales_shards))
+    def at(cls, spark: SparkSession, source: str | Warehouse, sales_shards=SALES_SHARDS) -> "Models":
+        """Models over a folder of raw tables, or over a published warehouse."""
+        if isinstance(source, Warehouse):
+            return PublishedModels(source)
+        return cls(RawTables(spark, source, sales_shards))
 
     @property
     def spark(self) -> SparkSession:
@@ -120,3 +124,71 @@ class Models:
         """The returns fact without its surrogate id, for reports that only
         aggregate returns and so need no global numbering."""
         return marts.price_returns(self.stg_return, self.stg_product)
+
+
+class PublishedModels(Models):
+    """The same models from a published warehouse, so reports need not clean and price raw rows again.
+
+    Jobs that inspect the raw tables themselves, such as the source profiles,
+    still need their folder.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self.warehouse.read("dim_customer")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self.warehouse.read("dim_date")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self.warehouse.read("dim_product")
+
+    @cached_property
+    def dim_territory(self) -> DataFrame:
+        return self.warehouse.read("dim_territory")
+
+    @cached_property
+    def fct_sales(self) -> DataFrame:
+        return self.warehouse.read("fct_sales")
+
+    @cached_property
+    def fct_returns(self) -> DataFrame:
+        return self.warehouse.read("fct_returns")
+
+    @cached_property
+    def returns_priced(self) -> DataFrame:
+        return self.fct_returns.drop("return_id")
+
+    @cached_property
+    def stg_calendar(self) -> DataFrame:
+        return self.dim_date.select("date_day")
+
+    @cached_property
+    def stg_customer(self) -> DataFrame:
+        return self.dim_customer.drop("full_name")
+
+    @cached_property
+    def stg_product(self) -> DataFrame:
+        return self.dim_product
+
+    @cached_property
+    def stg_sales(self) -> DataFrame:
+        return self.fct_sales.select(*marts.STG_SALES_COLUMNS)
+
+    @cached_property
+    def stg_return(self) -> DataFrame:
+        return self.fct_returns.select("return_date", "territory_key", "product_key", "return_quantity")
+
+    def sales_with(self, *product_attrs: str) -> DataFrame:
+        lookup = self.dim_product.withColumn("product_known", F.lit(True))
+        out = lookup_join(self.fct_sales, lookup, "product_key", [*product_attrs, "product_known"])
+        return out.withColumn("product_known", F.coalesce("product_known", F.lit(False)))

@@ -23,7 +23,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -150,6 +150,22 @@ class Warehouse:
         paths = [self._write_segment(df, table_name, version, seg) for seg, df in segments.items()]
         return self._commit(table_name, version, list(segments), paths, description, build_id)
 
+    def publish_by(self, table_name: str, df: DataFrame, segment: Column, description: str | None = None,
+                   build_id: str | None = None) -> TableVersion:
+        """Replace a table in full, with one segment per value of ``segment``, all written by one job.
+
+        ``segment`` is text of letters, digits and dashes and never NULL. Any
+        of the segments can later be replaced alone with ``put_segment``.
+        """
+        version = new_version_id()
+        root = f"{self.root}/{table_name}/v={version}"
+        df.withColumn("segment", segment).write.partitionBy("segment").parquet(root)
+        found = self.spark.read.schema("segment string").parquet(root).distinct().orderBy("segment").collect()
+        if not found:
+            return self.publish(table_name, df, description, build_id)
+        names = [r.segment for r in found]
+        return self._commit(table_name, version, names, [f"{root}/segment={n}" for n in names], description, build_id)
+
     def put_segment(self, table_name: str, segment: str, df: DataFrame,
                     build_id: str | None = None) -> TableVersion:
         """Add a segment to the current version, replacing one of the same name."""

@@ -6,16 +6,15 @@ import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-from sprocket.sources.schemas import RAW_TABLES
-
 
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+    for path in sorted(Path(base_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
