@@ -18,7 +18,8 @@ from tests.compare import assert_same_bag, duck_connection
 MODULES = [
     "sprocket.plans.staging", "sprocket.plans.marts", "sprocket.plans.build", "sprocket.plans.scorecard",
     "sprocket.plans.sales_reports", "sprocket.plans.customer_reports", "sprocket.plans.quality",
-    "sprocket.plans.monthly_report", "sprocket.plans.quarantine", "sprocket.streaming.sales_stream",
+    "sprocket.plans.monthly_report", "sprocket.plans.quarantine", "sprocket.plans.demand",
+    "sprocket.plans.customer_marketing", "sprocket.streaming.sales_stream",
 ]
 
 
