@@ -26,12 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.llm.components import components
 from sprocket.llm.tables import corpus_table, stored
 from sprocket.llm.words import SPACED, WordReader, Words, in_slices, mix, text_buffer, window_hashes
+from sprocket.operators.relational import lookup_join
 
 #: Coordinates of the vectors in the R-tree, and entries of a tree node.
 GROUPS = 32
@@ -60,37 +61,65 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[one], text[one]
 
 
-def _slot_counts(length: int):
-    """Per partition, how many sets have a shingle in each slot, in parts of the table."""
+def signatures(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """One number for each text's shingle set, whatever the order; 0 if it is empty."""
+    out = np.zeros(n, np.uint64)
+    np.add.at(out, text, mix(hashes))
+    return out
+
+
+_SET = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("doc_id", pa.int64()), ("digest", pa.int64()),
+                  ("n_shingles", pa.int64()), ("node", pa.int64())])
+_SET_COLUMNS = "part int, counts binary, doc_id long, digest long, n_shingles long, node long"
+
+
+def _sets_and_counts(length: int):
+    """Each document's shingle set as a number, and per partition how many sets have a shingle in each slot, in parts of the table."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = WordReader(SPACED, lower=True), np.zeros(SLOTS, np.int32)
         for batch in in_slices(batches):
-            hashes, _ = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
+            hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
             np.add.at(counts, (hashes % np.uint64(SLOTS)).astype(np.int64), 1)
+            n = batch.num_rows
+            sizes = np.bincount(text, minlength=n)
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), batch.column("doc_id"), batch.column("digest"), pa.array(sizes, pa.int64()),
+                pa.array(signatures(hashes, text, n).view(np.int64), mask=sizes == 0)], schema=_SET)
         filled = np.flatnonzero(counts.reshape(-1, PART).any(axis=1))
         parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PART)[filled]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(filled, pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+        yield _parts(filled, [p.tobytes() for p in parts])
     return rows
 
 
+def _parts(parts: np.ndarray | list[int], counts: list[bytes]) -> pa.RecordBatch:
+    none = [pa.nulls(len(counts), pa.int64())] * 4
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(counts, pa.binary()), *none], schema=_SET)
+
+
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each part and put them on a scale of bytes, by deviations from the mean."""
+    """Add up the counts of each part and put them on a scale of bytes, by deviations from the mean; sets pass through."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+        yield batch.filter(batch.column("part").is_null())
+        counted = batch.filter(batch.column("part").is_valid())
+        for part, counts in zip(counted.column("part").to_pylist(), counted.column("counts")):
             sums.setdefault(part, np.zeros(PART, np.int64))
             sums[part] += np.frombuffer(counts.as_buffer(), np.uint8)
-    levels = [np.clip(64 + 8 * (n - n.mean()) / np.sqrt(n.mean() + 1), 0, 255).astype(np.uint8).tobytes() for n in sums.values()]
-    yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()), "levels": pa.array(levels, pa.binary())})
+    yield _parts(list(sums), [np.clip(64 + 8 * (n - n.mean()) / np.sqrt(n.mean() + 1), 0, 255).astype(np.uint8).tobytes() for n in sums.values()])
+
 
+def sets_and_commonness(documents: DataFrame, length: int) -> tuple[DataFrame, np.ndarray]:
+    """doc_id, digest, n_shingles and node (equal for equal sets) of every document, and how common shingles are.
 
-def commonness(documents: DataFrame, length: int) -> np.ndarray:
-    """How common shingles are, by slots of their hashes: a table of SLOTS bytes, whatever the number of documents."""
-    counts = documents.select("text").mapInArrow(_slot_counts(length), "part int, counts binary")
+    The latter is by slots of their hashes: a table of SLOTS bytes, whatever the number of documents.
+    """
+    rows = documents.mapInArrow(_sets_and_counts(length), _SET_COLUMNS)
+    dealt = rows.repartition(F.coalesce("part", F.monotonically_increasing_id()))
+    found = stored(dealt.mapInArrow(_levels, _SET_COLUMNS), "shingle-sets")
     table = np.zeros((SLOTS // PART, PART), np.uint8)
-    for part, levels in counts.repartition("part").mapInArrow(_levels, "part int, levels binary").collect():
+    for part, levels in found.where("part is not null").select("part", "counts").collect():
         table[part] = np.frombuffer(levels, np.uint8)
-    return table.ravel()
+    return found.where("part is null").drop("part", "counts"), table.ravel()
 
 
 def size_edges() -> np.ndarray:
@@ -111,15 +140,20 @@ def rarest_shingles(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, per
     return hashes[order[listed]], owner[listed]
 
 
-def _set_rows(length: int, percent: int, common: np.ndarray):
+def _key_rows(length: int, percent: int, common: np.ndarray):
+    """Rows (key, size_class, node): sets with a key in common may be similar.
+
+    A key comes from a rare shingle and a class of sizes. Sets of a slice that
+    share one are tied together by keys of their own, and only one of them
+    keeps the key, so no key has more rows than there are slices.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, edges = WordReader(SPACED, lower=True), size_edges()
         for batch in in_slices(batches):
             hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
             sizes = np.bincount(text, minlength=batch.num_rows)
-            signature = np.zeros(batch.num_rows, np.uint64)
-            np.add.at(signature, text, mix(hashes))
-            _, first = np.unique(signature, return_index=True)  # equal sets of a slice are listed once
+            nodes = signatures(hashes, text, batch.num_rows)
+            _, first = np.unique(nodes, return_index=True)  # equal sets of a slice are listed once
             once = np.zeros(batch.num_rows, bool)
             once[first] = True
             rare, owner = rarest_shingles(hashes[once[text]], text[once[text]], np.where(once, sizes, 0), percent, common)
@@ -127,12 +161,17 @@ def _set_rows(length: int, percent: int, common: np.ndarray):
             classes = np.searchsorted(edges, sizes, side="right")[owner] - least + 1
             begin = np.repeat(np.cumsum(classes) - classes, classes)
             size_class = np.repeat(least, classes) + np.arange(len(begin)) - begin
-            keys = mix(np.repeat(rare, classes) + mix(size_class))
-            bounds = np.r_[0, np.cumsum(np.bincount(np.repeat(owner, classes), minlength=batch.num_rows))].astype(np.int32)
-            listed = pa.StructArray.from_arrays([pa.array(size_class, pa.int32()), pa.array(keys.view(np.int64))], ["size_class", "key"])
+            keys, node = mix(np.repeat(rare, classes) + mix(size_class)), nodes[np.repeat(owner, classes)]
+            order = np.argsort(keys)
+            keys, node, size_class = keys[order], node[order], size_class[order]
+            new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+            keeper = np.flatnonzero(new)[np.cumsum(new) - 1] if len(keys) else order
+            others = np.flatnonzero(~new)
+            ties = mix(keys[others] + mix(node[others]))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "digest": batch.column("digest"), "n_shingles": sizes.astype(np.int64),
-                "node": pa.array(signature.view(np.int64), mask=sizes == 0), "keys": pa.ListArray.from_arrays(bounds, listed)})
+                "key": np.r_[keys[new], ties, ties].view(np.int64),
+                "size_class": np.r_[size_class[new], size_class[others], size_class[others]].astype(np.int32),
+                "node": np.r_[node[new], node[others], node[keeper[others]]].view(np.int64)})
     return rows
 
 
@@ -220,16 +259,13 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     """
     # ids may be repeated with different texts, so a text is found again by its id and digest
     documents = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest"))
-    sets = stored(documents.mapInArrow(
-        _set_rows(length, percent, commonness(documents, length)),
-        "doc_id long, digest long, n_shingles long, node long, keys array<struct<size_class int, key long>>"), "shingle-sets")
+    sets, common = sets_and_commonness(documents, length)
+    keys = documents.select("text").mapInArrow(_key_rows(length, percent, common), "key long, size_class int, node long")
     # a set is a separate member of each class of sizes, so that chains of candidates do not run through all sizes
-    member = F.xxhash64("node", "size_class")
-    listed = sets.select("node", F.inline("keys")).select(member.alias("member"), "key")
-    meeting = stored(listed.groupBy("key").agg(F.min("member").alias("hub"), F.max("member").alias("other"))
-                     .where("hub != other").select("key", "hub"), "meeting-shingles")
-    candidates = listed.join(meeting, "key").where("member != hub").select(F.col("member").alias("a"), F.col("hub").alias("b"))
-    clusters = components(candidates).withColumnRenamed("node", "member")
+    member = lambda node: F.xxhash64(node, "size_class")
+    hub = F.min("node").over(Window.partitionBy("key"))
+    clusters = components(keys.withColumn("hub", hub).where("node != hub").select(
+        member("node").alias("a"), member("hub").alias("b"))).withColumnRenamed("node", "member")
 
     example = sets.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "digest")).alias("text"), F.max("n_shingles").alias("size")).select("node", "text.*", "size")
@@ -238,7 +274,7 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     smallest_partner = F.ceil(F.col("size") * percent / 100)
     placed = (
         example.withColumn("size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
-        .withColumn("member", member).join(clusters, "member")
+        .withColumn("member", member("node")).join(clusters, "member")
         .groupBy("node", "doc_id", "digest").agg(F.collect_list("component").alias("components"))
     )
     members = stored(documents.join(placed, ["doc_id", "digest"]).dropDuplicates(["node"]), "cluster-texts").withColumn(
@@ -256,7 +292,7 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     smallest = linked.join(example.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     group = linked.join(smallest, "component").select("node", "component_id")
     named = example.select("node", "doc_id").join(group, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return sets.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return lookup_join(sets, named, "node", ["component_id"]).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
