@@ -40,8 +40,8 @@ FANOUT = 16
 #: Slots of the table of common shingles, and of the parts in which it is added up.
 SLOTS = 1 << 24
 PART = 1 << 14
-#: Characters of text in one block of a large cluster.
-BLOCK_CHARS = 4_000_000
+#: Shingles of the sets in one block of a large cluster.
+BLOCK_SHINGLES = 600_000
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -248,6 +248,22 @@ def _link_rows(length: int, percent: int):
     return rows
 
 
+def _with_digest_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most documents whose digest is not among the wanted ones, by a table of SLOTS bits."""
+    slot = F.pmod("digest", F.lit(SLOTS)) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    table = np.zeros(SLOTS // 8, np.uint8)
+    for part, bits in parts:
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("digest").to_numpy() % SLOTS
+            yield batch.filter(pa.array((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+
+    return documents.mapInArrow(rows, documents.schema)
+
+
 def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -272,21 +288,17 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     edges = F.array(*map(F.lit, size_edges().tolist()))
     size_class = lambda n: F.size(F.filter(edges, lambda e: e <= n))
     smallest_partner = F.ceil(F.col("size") * percent / 100)
-    placed = (
-        example.withColumn("size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
-        .withColumn("member", member("node")).join(clusters, "member")
-        .groupBy("node", "doc_id", "digest").agg(F.collect_list("component").alias("components"))
-    )
-    members = stored(documents.join(placed, ["doc_id", "digest"]).dropDuplicates(["node"]), "cluster-texts").withColumn(
-        "component", F.explode("components")).drop("components")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("blocks"))
+    # where each set is searched is settled on rows without texts; a text then travels only if it has a place
+    placed = (example.withColumn("size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
+              .withColumn("member", member("node")).join(clusters, "member").drop("member", "size_class").distinct())
+    placed = stored(placed, "cluster-members")
+    blocks = placed.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # a member of block i is needed in the searches of all pairs of blocks that have i
     i, k = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("k")
-    searched = (
-        members.join(blocks, "component")
-        .withColumn("i", i).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"), "node", "text")
-    )
+    places = (placed.join(blocks, "component").withColumn("i", i).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .groupBy("doc_id", "digest", "node").agg(F.collect_list(F.struct("component", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"))).alias("places")))
+    searched = (_with_digest_in(documents, placed).join(places, ["doc_id", "digest"])
+                .dropDuplicates(["doc_id", "digest"]).select("node", "text", F.inline("places")))
     links = searched.groupBy("component", "low", "high").applyInArrow(_link_rows(length, percent), "a long, b long")
     linked = components(links)
     smallest = linked.join(example.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
