@@ -107,7 +107,17 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return doc[new], start[new], np.diff(np.append(new, len(doc)))
 
 
-_WINDOW_ROWS = "window long, doc_id long, start int, windows int, repeated boolean"
+_WINDOW_ROWS = "window long, doc_id long, variant int, start int, windows int, repeated boolean"
+
+
+def _numbered(ids: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number in the order of documents, equal for copies, and a row for every number."""
+    order = np.lexsort((variants, ids))
+    ids, variants = ids[order], variants[order]
+    new = np.r_[True, (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])][:len(ids)]
+    numbers = np.empty(len(ids), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers, order[new]
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,9 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.cumsum(near)[starts] > 0
         windows, starts = windows[chosen], starts[chosen]
         text = words.text_of_word()[starts]
-        doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
+        ids, variants = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "variant"))
+        numbers, example = _numbered(ids, variants)
+        doc = numbers[text]
         start = starts - words.first[text]
         order = np.lexsort((start, doc, windows))
         windows, doc, start = windows[order], doc[order], start[order]
@@ -135,16 +147,18 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = np.repeat(group, np.diff(np.append(group, len(windows))))
         later = (doc != doc[lead]) | (start != start[lead])
         run_doc, run_start, run_length = _runs(doc[later], start[later])
-        first = group
+        first, run_doc, doc = group, example[run_doc], example[doc]
         yield pa.RecordBatch.from_pydict({
-            "window": np.r_[windows[first].view(np.int64), (run_doc * 1_000_003 + run_start).astype(np.int64)],
-            "doc_id": np.r_[doc[first], run_doc].astype(np.int64),
+            "window": np.r_[windows[first].view(np.int64), ids[run_doc] * 1_000_003 + run_start],
+            "doc_id": np.r_[ids[doc[first]], ids[run_doc]],
+            "variant": np.r_[variants[doc[first]], variants[run_doc]].astype(np.int32),
             "start": np.r_[start[first], run_start].astype(np.int32),
             "windows": np.r_[np.ones(len(first)), run_length].astype(np.int32),
             "repeated": np.r_[np.zeros(len(first), bool), np.ones(len(run_doc), bool)]})
 
 
 _RESULTS = ("n_words", "n_removed", "kept")
+_HELPERS = ("phrases", "variant", "variants", "spans")
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,21 +203,31 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     Null and empty texts have no words. A document without an id is compared
     with nothing and keeps all words. Exact repeats of a row, id included,
-    count as one document. Columns that have the names of results, `phrases`
-    or `spans` are replaced or dropped; other columns stay as they are.
+    count as one document; different texts that share an id are documents of
+    their own, in a fixed order. Columns that have the names of results,
+    `phrases`, `variant`, `variants` or `spans` are replaced or dropped; other
+    columns stay as they are.
     """
-    documents = documents.drop(*_RESULTS, "phrases", "spans").withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    documents = documents.drop(*_RESULTS, *_HELPERS).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    # an id usually has one text, and then no row here
+    digest = F.xxhash64("text")
+    several = (documents.where("doc_id is not null and text is not null").groupBy("doc_id")
+               .agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high").select("doc_id"))
+    variants = (documents.where("text is not null").select("doc_id", digest.alias("digest")).join(several, "doc_id").groupBy("doc_id")
+                .agg(F.sort_array(F.collect_set("digest")).alias("variants")))
+    documents = documents.join(stored(variants, "texts-of-shared-ids"), "doc_id", "left").withColumn(
+        "variant", F.coalesce(F.array_position("variants", digest), F.lit(0)).cast("int")).drop("variants")
     phrases = documents.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(_phrase_rows, "phrase long, doc_id long")
     recurring = stored(phrases.groupBy("phrase").count().where("count > 1").select("phrase"), "recurring-phrases")
     by_document = phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
     windows = documents.join(by_document, "doc_id", "left").mapInArrow(_window_rows, _WINDOW_ROWS)
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "variant", "start")
     first = F.min(F.when(~F.col("repeated"), place)).over(Window.partitionBy("window"))
     spans = (
         windows.withColumn("first", first).where(F.col("repeated") | (place != F.col("first")))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("variant", "start", "windows")).alias("spans"))
     )
-    found = documents.join(spans, "doc_id", "left")
+    found = documents.join(spans, "doc_id", "left").withColumn("spans", F.filter("spans", lambda s: s.variant == F.col("variant"))).drop("variant")
     results = T.StructType.fromDDL("n_words long, n_removed long, kept string").fields
     return found.mapInArrow(_kept_rows, T.StructType([f for f in found.schema.fields if f.name != "spans"] + results))
 

@@ -328,3 +328,14 @@ def test_empty_tables(spark, empty, small_dir):
     assert [r.count() for r in results] == [0] * len(results)
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"),
                                 spark.createDataFrame([], "host string, path string, verdict string")).count() == 0
+
+
+def test_repeats_stay_with_their_text_where_ids_are_shared(spark):
+    """One id with several texts: only the text that repeats an earlier passage loses it."""
+    passage, other, third = (" ".join(f"{c}{k}" for k in range(60)) for c in "abc")
+    rows = [(1, passage), (2, "x " + passage), (2, other), (2, other), (3, third), (3, third + " y"), (4, other)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert found.columns == ["doc_id", "text", "n_words", "n_removed", "kept"]
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in found.collect())
+    assert got[:4] == [(1, 60, 0), (2, 60, 0), (2, 60, 0), (2, 61, 60)] and got[6] == (4, 60, 60)
+    assert sorted(n for _, _, n in got[4:6]) == [0, 60]  # of two texts with one id, one counts as the earlier
