@@ -31,6 +31,8 @@ from sprocket.llm.words import WordReader, in_slices, mix, text_buffer
 SAMPLES = 2
 #: Below 1, unlikely pieces are drawn more often.
 SHARPNESS = 0.5
+#: Text searched at once; larger slices take more memory and no less time.
+SLICE_BYTES = 1 << 19
 _ANY_BYTE = np.ones(256, bool)
 
 
@@ -123,6 +125,9 @@ class Lattice:
         chance = weight + total[after] - total[source]
         order = np.lexsort((-chance, source))  # likely edges first: most draws end there
         self.source, self.target, self.ids = source[order], target[order], ids[order]
+        begin = np.repeat(bounds[:-1], np.diff(bounds))
+        # names an edge within its word, whatever other words the lattice has
+        self.label = self.ids.astype(np.int64) << 32 | (self.source - begin[self.source])
         self.done, self.log_chance = after[order] == len(data), chance[order]
         self.chance = np.exp(self.log_chance)
         self.first = np.searchsorted(self.source, np.arange(len(data) + 1))
@@ -224,7 +229,7 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
         place = (sums - taken - base[doc])[split] + np.log(rest[split])
         highest = np.zeros(n)
         highest[active] = level
-        value = place - np.log(np.exp(np.minimum(place - highest[doc[split]], 700)) - np.log(_uniform(noise[word[split]], edge[split], -2 - sample)))
+        value = place - np.log(np.exp(np.minimum(place - highest[doc[split]], 700)) - np.log(_uniform(noise[word[split]], lattice.label[edge[split]], -2 - sample)))
         high = _highest(doc[split], value, k - sample)
         split, value = split[high], value[high]
         joined = {name: np.concatenate([queue[name], new]) for name, new in (
@@ -250,7 +255,7 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
         for number, (word, edge, _) in enumerate(paths):
             own = best["path"] == number
             old_word[own], old_edge[own] = word[best["index"][own]], edge[best["index"][own]]
-        turn = _other_edge(lattice, old_edge, best["barred"], _uniform(noise[old_word], old_edge, -100 - sample))
+        turn = _other_edge(lattice, old_edge, best["barred"], _uniform(noise[old_word], lattice.label[old_edge], -100 - sample))
         open_ = ~lattice.done[turn]
         last = np.full(n, len(start))
         last[active] = old_word
@@ -275,7 +280,7 @@ _SAMPLE = "doc_id long, sample int, ids array<int>, log_probability double, log_
 def _sample_rows(model: bytes, k: int, sharpness: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model, sharpness)
-        for batch in in_slices(batches, size=1 << 21):
+        for batch in in_slices(batches, size=SLICE_BYTES):
             data, offsets = text_buffer(batch.column("text"))
             filled = np.flatnonzero(np.diff(offsets))
             low = int(offsets[0])
