@@ -7,9 +7,10 @@ becomes the vector of its group counts.
 
 1. Similar sets share most shingles, so they share one even among the rarest
    few of each. Each set is listed under those, once for every class of sizes
-   in which a partner can be. Listing rare shingles first keeps documents
-   apart that only quote the same passage. How common a shingle is comes from
-   a table of fixed size over all documents; it sets the order and nothing else.
+   in which a partner can be. Shingles of rare words come first, and those of
+   passages that many documents quote come last, so documents that only share
+   a passage stay apart. Both are told by a table of fixed size over all
+   documents; it sets the order and nothing else.
 2. Sets that meet under some shingle form clusters of candidates. A cluster is
    searched with a packed R-tree over count vectors: the summed coordinate
    minima of two points, or of a point and the upper corner of a tree node,
@@ -39,6 +40,9 @@ GROUPS = 32
 FANOUT = 16
 #: Slots of the table of common shingles, and of the parts in which it is added up.
 SLOTS = 1 << 24
+WORD_SLOTS = 1 << 22
+#: A shingle this far above the mean of its slots (in eighths of a deviation) stands in a passage that many quote.
+QUOTED = 24
 PART = 1 << 14
 #: Shingles of the sets in one block of a large cluster.
 BLOCK_SHINGLES = 600_000
@@ -46,7 +50,15 @@ BLOCK_SHINGLES = 600_000
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes with the text each belongs to, ordered by text; a short text is one shingle."""
+    hashes, text, _ = _shingles(words, length, np.zeros(len(words.hashes), np.uint8))
+    return hashes, text
+
+
+def _shingles(words: Words, length: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same with the sum of the words' levels in each shingle; 0 for a short text."""
     hashes, starts = window_hashes(words, length)
+    sums = np.r_[0, np.cumsum(levels, dtype=np.int64)]
+    level = [sums[starts + length] - sums[starts]]
     hashes, text = [hashes], [words.text_of_word()[starts]]
     for n in range(1, length):
         short = np.flatnonzero(words.counts() == n)
@@ -55,10 +67,11 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
             whole = mix(whole) + words.hashes[words.first[short] + k]
         hashes.append(mix(whole))
         text.append(short)
-    hashes, text = np.concatenate(hashes), np.concatenate(text)
+        level.append(np.zeros(len(short), np.int64))
+    hashes, text, level = np.concatenate(hashes), np.concatenate(text), np.concatenate(level)
     _, one = np.unique(hashes + mix(text), return_index=True)
     one = one[np.argsort(text[one], kind="stable")]
-    return hashes[one], text[one]
+    return hashes[one], text[one], level[one]
 
 
 def signatures(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -76,10 +89,12 @@ _SET_COLUMNS = "part int, counts binary, doc_id long, digest long, n_shingles lo
 def _sets_and_counts(length: int):
     """Each document's shingle set as a number, and per partition how many sets have a shingle in each slot, in parts of the table."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts = WordReader(SPACED, lower=True), np.zeros(SLOTS, np.int32)
+        reader, counts = WordReader(SPACED, lower=True), np.zeros(SLOTS + WORD_SLOTS, np.int32)
         for batch in in_slices(batches):
-            hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
+            words = reader.read(*text_buffer(batch.column("text")))
+            hashes, text = shingle_sets(words, length)
             np.add.at(counts, (hashes % np.uint64(SLOTS)).astype(np.int64), 1)
+            np.add.at(counts, _word_slots(words), 1)
             n = batch.num_rows
             sizes = np.bincount(text, minlength=n)
             yield pa.RecordBatch.from_arrays([
@@ -91,13 +106,20 @@ def _sets_and_counts(length: int):
     return rows
 
 
+def _word_slots(words: Words) -> np.ndarray:
+    return SLOTS + (words.hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
+
+
 def _parts(parts: np.ndarray | list[int], counts: list[bytes]) -> pa.RecordBatch:
     none = [pa.nulls(len(counts), pa.int64())] * 4
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(counts, pa.binary()), *none], schema=_SET)
 
 
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each part and put them on a scale of bytes, by deviations from the mean; sets pass through."""
+    """Add up the counts of each part and put them on a scale of bytes; sets pass through.
+
+    Shingles are rated by how far their slot lies above the mean, words by the logarithm of their number.
+    """
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         yield batch.filter(batch.column("part").is_null())
@@ -105,18 +127,19 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, counts in zip(counted.column("part").to_pylist(), counted.column("counts")):
             sums.setdefault(part, np.zeros(PART, np.int64))
             sums[part] += np.frombuffer(counts.as_buffer(), np.uint8)
-    yield _parts(list(sums), [np.clip(64 + 8 * (n - n.mean()) / np.sqrt(n.mean() + 1), 0, 255).astype(np.uint8).tobytes() for n in sums.values()])
+    scaled = [8 * np.log2(n + 1) if part >= SLOTS // PART else 8 * (n - n.mean()) / np.sqrt(n.mean() + 1) for part, n in sums.items()]
+    yield _parts(list(sums), [np.clip(x, 0, 255).astype(np.uint8).tobytes() for x in scaled])
 
 
 def sets_and_commonness(documents: DataFrame, length: int) -> tuple[DataFrame, np.ndarray]:
-    """doc_id, digest, n_shingles and node (equal for equal sets) of every document, and how common shingles are.
+    """doc_id, digest, n_shingles and node (equal for equal sets) of every document, and how common shingles and words are.
 
-    The latter is by slots of their hashes: a table of SLOTS bytes, whatever the number of documents.
+    The latter is by slots of their hashes: a table of fixed size, whatever the number of documents.
     """
     rows = documents.mapInArrow(_sets_and_counts(length), _SET_COLUMNS)
     dealt = rows.repartition(F.coalesce("part", F.monotonically_increasing_id()))
     found = stored(dealt.mapInArrow(_levels, _SET_COLUMNS), "shingle-sets")
-    table = np.zeros((SLOTS // PART, PART), np.uint8)
+    table = np.zeros(((SLOTS + WORD_SLOTS) // PART, PART), np.uint8)
     for part, levels in found.where("part is not null").select("part", "counts").collect():
         table[part] = np.frombuffer(levels, np.uint8)
     return found.where("part is null").drop("part", "counts"), table.ravel()
@@ -130,10 +153,15 @@ def size_edges() -> np.ndarray:
     return np.array(edges)
 
 
-def rarest_shingles(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, percent: int,
+def rarest_shingles(hashes: np.ndarray, text: np.ndarray, level: np.ndarray, sizes: np.ndarray, percent: int,
                     common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """So many of each set's rarest shingles that similar sets share one of them, with the text of each."""
-    order = np.lexsort((hashes, common[(hashes % np.uint64(SLOTS)).astype(np.int64)], text))
+    """So many of each set's rarest shingles that similar sets share one of them, with the text of each.
+
+    Shingles of passages that many documents quote come last; the others follow
+    the rarity of their words, which a large corpus doesn't wear out.
+    """
+    quoted = common[(hashes % np.uint64(SLOTS)).astype(np.int64)] > QUOTED
+    order = np.lexsort((hashes, level, quoted, text))
     owner = text[order]
     rank = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[owner]
     listed = rank <= (sizes - -(-sizes * percent // 100))[owner]
@@ -150,13 +178,14 @@ def _key_rows(length: int, percent: int, common: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, edges = WordReader(SPACED, lower=True), size_edges()
         for batch in in_slices(batches):
-            hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
+            words = reader.read(*text_buffer(batch.column("text")))
+            hashes, text, level = _shingles(words, length, common[_word_slots(words)])
             sizes = np.bincount(text, minlength=batch.num_rows)
             nodes = signatures(hashes, text, batch.num_rows)
             _, first = np.unique(nodes, return_index=True)  # equal sets of a slice are listed once
             once = np.zeros(batch.num_rows, bool)
             once[first] = True
-            rare, owner = rarest_shingles(hashes[once[text]], text[once[text]], np.where(once, sizes, 0), percent, common)
+            rare, owner = rarest_shingles(hashes[once[text]], text[once[text]], level[once[text]], np.where(once, sizes, 0), percent, common)
             least = np.searchsorted(edges, -(-sizes * percent // 100), side="right")[owner]
             classes = np.searchsorted(edges, sizes, side="right")[owner] - least + 1
             begin = np.repeat(np.cumsum(classes) - classes, classes)
