@@ -9,8 +9,10 @@ can be drawn for a whole set because the set's total probability is known from
 a backward pass. Taking the best set yields one path; what remains of the set
 is split by the piece at which a path first differs from it.
 
-Pieces never run over the start of a word, so lattices are built once per
-distinct word. All texts of a slice are searched side by side. Noise comes
+A text is first cut wherever no piece of the vocabulary could span the cut.
+Lattices are built once per distinct word between such cuts, and most words of
+a slice are known from slices before it. All texts of a slice are searched
+side by side. Noise comes
 from a hash of the document's id, so a document always has the same samples.
 """
 
@@ -26,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprocket.llm.tables import corpus_table
-from sprocket.llm.words import WordReader, in_slices, mix, text_buffer
+from sprocket.llm.words import WordReader, Words, in_slices, mix, text_buffer
 
 SAMPLES = 2
 #: Below 1, unlikely pieces are drawn more often.
 SHARPNESS = 0.5
 #: Text searched at once; larger slices take more memory and no less time.
 SLICE_BYTES = 1 << 19
+#: Words whose lattices are kept from slice to slice; each byte takes about 120 bytes of memory.
+KEPT_BYTES = 1 << 20
 _ANY_BYTE = np.ones(256, bool)
 
 
@@ -66,14 +70,23 @@ class Pieces:
         self.reader = WordReader(_ANY_BYTE)
         lengths = np.array([len(t) for t in texts])
         hashes = self.reader.read(np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum(lengths)]).hashes
-        self.by_length = {}
+        self.by_length, self.first_bits = {}, {}
         for n in np.unique(lengths).tolist():
             own = np.flatnonzero(lengths == n)
             own = own[np.argsort(hashes[own])]
             self.by_length[n] = (hashes[own], np.array(normal)[own], weight[own])
+            self.first_bits[n] = np.zeros(1 << 16, bool)
+            self.first_bits[n][hashes[own] >> np.uint64(48)] = True
         self.sizes = np.array([len(b) for b in self.bytes])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(self.bytes), np.uint8)
+        inside = np.delete(np.arange(len(self.data)), self.starts[self.sizes > 0])
+        self.neighbours = np.zeros((256, 256), bool)
+        self.neighbours[self.data[inside - 1], self.data[inside]] = True
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte starts a character that no piece joins to what is before it."""
+        return np.r_[True, ~self.neighbours[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)][:len(data)]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of the pieces, one after another."""
@@ -95,9 +108,11 @@ class Lattice:
         for n, (hashes, own, chance) in pieces.by_length.items():  # from short to long
             left = left[left + n <= end[left]]
             wanted = pieces.reader.span_hashes(sums, left, left + n)
+            likely = np.flatnonzero(pieces.first_bits[n][wanted >> np.uint64(48)])  # spares most searches
+            at, wanted = left[likely], wanted[likely]
             place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
             hit = hashes[place] == wanted
-            at, place = left[hit], place[hit]
+            at, place = at[hit], place[hit]
             covered[at[character[at] == n]] = True
             for found, values in ((source, at), (target, at + n), (ids, own[place]), (weight, chance[place])):
                 found.append(values)
@@ -123,17 +138,24 @@ class Lattice:
         for a, b, low, high in zip(steps, [*steps[1:], len(new)], edges[:-1], edges[1:]):
             total[filled[a:b]] = np.logaddexp.reduceat(cost[low:high] + total[onward[low:high]], new[a:b] - low)
         chance = weight + total[after] - total[source]
-        order = np.lexsort((-chance, source))  # likely edges first: most draws end there
+        # likely edges first, as most draws end there; edges of equal chance by length
+        likely = np.maximum(-chance, 0).astype(np.float32).view(np.int32) & ~0xFF | np.minimum(target - source, 0xFF)
+        order = np.argsort(source.astype(np.int64) << 32 | likely)
         self.source, self.target, self.ids = source[order], target[order], ids[order]
-        begin = np.repeat(bounds[:-1], np.diff(bounds))
-        # names an edge within its word, whatever other words the lattice has
-        self.label = self.ids.astype(np.int64) << 32 | (self.source - begin[self.source])
         self.done, self.log_chance = after[order] == len(data), chance[order]
         self.chance = np.exp(self.log_chance)
         self.first = np.searchsorted(self.source, np.arange(len(data) + 1))
         run = np.cumsum(self.chance) - self.chance
         self.before = run - run[self.first[self.source]]
 
+    def extend(self, other: Lattice) -> None:
+        """Append the words of another lattice."""
+        size, edges = len(self.first) - 1, len(self.source)
+        other.source, other.target, other.first = other.source + np.int32(size), other.target + np.int32(size), other.first + edges
+        self.first = self.first[:-1]
+        for name in vars(self):
+            setattr(self, name, np.concatenate([getattr(self, name), getattr(other, name)]))
+
     def take(self, at: np.ndarray, draw: np.ndarray) -> np.ndarray:
         """The edge from each position that a number from 0 to 1 falls on."""
         edge, open_ = self.first[at], np.arange(len(at))
@@ -145,6 +167,34 @@ class Lattice:
         return edge
 
 
+class KnownWords:
+    """One lattice with all words met so far; it starts anew once it holds more than `most` bytes of words."""
+
+    def __init__(self, pieces: Pieces, most: int = KEPT_BYTES):
+        self.pieces, self.most = pieces, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.starts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.lattice = Lattice(np.empty(0, np.uint8), np.zeros(1, np.int64), self.pieces)
+
+    def find(self, data: np.ndarray, words: Words) -> np.ndarray:
+        """Where each word starts in the lattice, after adding those that are new."""
+        if len(self.lattice.first) > self.most:
+            self._forget()
+        distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        if new.any():
+            begin, size = words.starts[example[new]], len(self.lattice.first) - 1
+            bounds = np.r_[0, np.cumsum(words.ends[example[new]] - begin)]
+            own = np.repeat(begin - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
+            self.lattice.extend(Lattice(data[own], bounds, self.pieces))
+            hashes, starts = np.r_[self.hashes, distinct[new]], np.r_[self.starts, bounds[:-1] + size]
+            order = np.argsort(hashes)
+            self.hashes, self.starts = hashes[order], starts[order]
+        return self.starts[np.searchsorted(self.hashes, distinct)][which]
+
+
 def _uniform(*parts: np.ndarray | int) -> np.ndarray:
     """Numbers strictly between 0 and 1, from a hash of the parts."""
     h = np.uint64(0x2545F4914F6CDD1D)
@@ -207,6 +257,11 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
     n = len(seeds)
     doc_of = np.repeat(np.arange(n), np.diff(first))
     noise = mix(seeds[doc_of] + mix(np.arange(len(start)) - first[doc_of]))
+
+    def label(word: np.ndarray, edge: np.ndarray) -> np.ndarray:
+        """Names an edge within its word, whatever other words the lattice has."""
+        return lattice.ids[edge].astype(np.int64) << 32 | (lattice.source[edge] - start[word])
+
     active, level = np.arange(n), -np.log(-np.log(_uniform(seeds, -1)))
     word, edge = _walk(lattice, np.arange(len(start)), start, noise, 0)
     fresh, barred = np.ones(len(word), bool), np.full((len(word), k), -1)
@@ -229,7 +284,7 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
         place = (sums - taken - base[doc])[split] + np.log(rest[split])
         highest = np.zeros(n)
         highest[active] = level
-        value = place - np.log(np.exp(np.minimum(place - highest[doc[split]], 700)) - np.log(_uniform(noise[word[split]], lattice.label[edge[split]], -2 - sample)))
+        value = place - np.log(np.exp(np.minimum(place - highest[doc[split]], 700)) - np.log(_uniform(noise[word[split]], label(word[split], edge[split]), -2 - sample)))
         high = _highest(doc[split], value, k - sample)
         split, value = split[high], value[high]
         joined = {name: np.concatenate([queue[name], new]) for name, new in (
@@ -255,7 +310,7 @@ def sample_paths(lattice: Lattice, start: np.ndarray, first: np.ndarray, seeds:
         for number, (word, edge, _) in enumerate(paths):
             own = best["path"] == number
             old_word[own], old_edge[own] = word[best["index"][own]], edge[best["index"][own]]
-        turn = _other_edge(lattice, old_edge, best["barred"], _uniform(noise[old_word], lattice.label[old_edge], -100 - sample))
+        turn = _other_edge(lattice, old_edge, best["barred"], _uniform(noise[old_word], label(old_word, old_edge), -100 - sample))
         open_ = ~lattice.done[turn]
         last = np.full(n, len(start))
         last[active] = old_word
@@ -280,6 +335,7 @@ _SAMPLE = "doc_id long, sample int, ids array<int>, log_probability double, log_
 def _sample_rows(model: bytes, k: int, sharpness: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model, sharpness)
+        known = KnownWords(pieces)
         for batch in in_slices(batches, size=SLICE_BYTES):
             data, offsets = text_buffer(batch.column("text"))
             filled = np.flatnonzero(np.diff(offsets))
@@ -288,23 +344,19 @@ def _sample_rows(model: bytes, k: int, sharpness: float):
             data = np.insert(data[low:int(offsets[-1])], offsets[filled] - low, 32)
             sizes = np.diff(offsets) + (np.diff(offsets) > 0)
             offsets = np.r_[0, np.cumsum(sizes)]
-            space = data == 32
-            begins = space & ~np.r_[False, space[:-1]]
+            begins = pieces.cuts(data)
             begins[offsets[filled]] = True
             spans = np.append(np.flatnonzero(begins), len(data))
             words = pieces.reader.read(data, spans)
-            _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            bounds = np.r_[0, np.cumsum(words.ends[example] - words.starts[example])]
-            own = np.repeat(words.starts[example] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
-            lattice = Lattice(data[own], bounds, pieces)
+            start = known.find(data, words)
             first = np.searchsorted(spans[:-1], offsets)
             ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
             for number, (doc, edge, count, total, inclusion) in enumerate(
-                    sample_paths(lattice, bounds[which], first, mix(ids), k)):
+                    sample_paths(known.lattice, start, first, mix(ids), k)):
                 if number:
                     has = count > 0
                     doc, count, total, inclusion = doc[has], count[has], total[has], inclusion[has]
-                taken = lattice.ids[edge]
+                taken = known.lattice.ids[edge]
                 decoded = pieces.decode(taken)
                 length = np.diff(np.r_[0, np.cumsum(pieces.sizes[taken])][np.r_[0, np.cumsum(count)]])
                 source = data if len(doc) == batch.num_rows else data[np.repeat(np.isin(np.arange(batch.num_rows), doc), sizes)]
@@ -326,7 +378,9 @@ def sample_segmentations(documents: DataFrame, model_file: str, k: int = SAMPLES
     Columns: doc_id, sample (1 is drawn first), ids, log_probability,
     log_inclusion (the log of the chance to be among k samples), and restored
     (whether the pieces spell the text). A text with fewer segmentations has
-    fewer rows; a null or empty text has one row without ids. Repeated rows
+    fewer rows; a null or empty text has one row without ids. Where what is
+    left to draw at a position has a chance below 1e-9, it is never drawn, so a
+    text of very few likely segmentations may have fewer rows too. Repeated rows
     get equal samples. Columns other than doc_id and text are not used.
     """
     with open(model_file, "rb") as file:

@@ -77,3 +77,33 @@ def test_a_document_has_the_same_samples_beside_any_others(model):
     together = {(r["doc_id"], r["sample"]): r["ids"] for r in samples(model, [1, 2, 3], texts, 3)}
     apart = {(r["doc_id"], r["sample"]): r["ids"] for i, t in enumerate(texts) for r in samples(model, [i + 1], [t], 3)}
     assert together == apart
+
+
+def test_texts_are_cut_only_where_no_piece_could_stand(model):
+    pieces = segmentations.Pieces(model)
+    text = " two  words.\nThen (été) 漢字, and www.a-b.org".encode()
+    cuts = set(np.flatnonzero(pieces.cuts(np.frombuffer(text, np.uint8))).tolist())
+    assert 0 in cuts and len(cuts) > 5
+    for piece in filter(None, pieces.bytes):
+        at = text.find(piece)
+        while at >= 0:
+            assert not cuts & set(range(at + 1, at + len(piece)))
+            at = text.find(piece, at + 1)
+
+
+def test_forgetting_words_changes_no_lattice(model):
+    pieces = segmentations.Pieces(model)
+    texts = [b" some words to keep", b" to forget words", b" some other words to keep"]
+    totals = {}
+    for most in (0, 1 << 20):
+        known, found = segmentations.KnownWords(pieces, most), []
+        for text in texts:
+            data = np.frombuffer(text, np.uint8)
+            bounds = np.append(np.flatnonzero(pieces.cuts(data)), len(data))
+            start, lattice = known.find(data, pieces.reader.read(data, bounds)), known.lattice
+            spans = [slice(lattice.first[s], lattice.first[s + 1]) for s in start]
+            found.append(([lattice.ids[s].tolist() for s in spans], np.concatenate([lattice.chance[s] for s in spans])))
+        totals[most] = found
+    for (ids, chance), (same_ids, same_chance) in zip(totals[0], totals[1 << 20]):
+        assert ids == same_ids
+        assert np.allclose(chance, same_chance, rtol=1e-9)
