@@ -24,14 +24,17 @@ LICENSING_WORDS = (
     r"|all rights reserved|endorse or promote|(?<!#)cc ?0(?![0-9a-z]))"
 ).replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
 
+#: A sentence that denies a licence grants none.
+DENIAL = r"(\bnot|n t|\bnever) (\w+ )?(released|licensed|available|distributed) under"
+
 #: Identifier and pattern of known licence sentences, matched on normalised text (lower case, single spaces, no quotes).
 LICENSE_SENTENCES = [
-    ("ApacheLic2", r"licensed under the apache licen[cs]e,? version 2(\.0)?"),
+    ("ApacheLic2", r"licensed under the apache licen[cs]e,? version 2(\.0)?|spdx-license-identifier: apache-2\.0"),
     ("ApacheCopyAt", r"you may obtain a copy of the licen[cs]e at"),
     ("ApacheNoUse", r"you may not use this file except in compliance with the licen[cs]e"),
     ("ApacheAsIs", r"distributed under the licen[cs]e is distributed on an as is basis"),
     ("ApacheSeeLic", r"see the licen[cs]e for the specific language governing permissions"),
-    ("MITName", r"(released|licensed|available|distributed) under (the )?(terms of the )?mit licen[cs]e"),
+    ("MITName", r"(released|licensed|available|distributed) under (the )?(terms of the )?mit licen[cs]e|spdx-license-identifier: mit\b"),
     ("MITPermission", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MITNotice", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions"),
     ("MITAsIs", r"the software is provided as is ?, without warranty of any kind"),
@@ -50,10 +53,10 @@ LICENSE_SENTENCES = [
     ("LGPL3", r"gnu lesser general public licen[cs]e.*version 3"),
     ("LGPL21Later", r"gnu lesser general public licen[cs]e.*version 2\.1.*any later version"),
     ("LGPL21", r"gnu lesser general public licen[cs]e.*version 2\.1"),
-    ("GPL3Later", r"gnu general public licen[cs]e.*version 3.*any later version"),
-    ("GPL3", r"gnu general public licen[cs]e,? (as published by the free software foundation,? )?(either )?version 3"),
-    ("GPL2Later", r"gnu general public licen[cs]e.*version 2.*any later version"),
-    ("GPL2", r"gnu general public licen[cs]e,? (as published by the free software foundation,? )?(either )?version 2"),
+    ("GPL3Later", r"gnu general public licen[cs]e.*version 3.*any later version|\bgpl[- ]?v?3(\.0)?(\+|[- ]or[- ](any )?later)"),
+    ("GPL3", r"gnu general public licen[cs]e,? (as published by the free software foundation,? )?(either )?v(ersion )?3|\bgpl[- ]?v?3"),
+    ("GPL2Later", r"gnu general public licen[cs]e.*version 2.*any later version|\bgpl[- ]?v?2(\.0)?(\+|[- ]or[- ](any )?later)"),
+    ("GPL2", r"gnu general public licen[cs]e,? (as published by the free software foundation,? )?(either )?v(ersion )?2|\bgpl[- ]?v?2"),
     ("GPLNoWarranty", r"without any warranty; without even the implied warranty of merchantability"),
     ("GPLCopy", r"you should have received a copy of the gnu (lesser |affero )?general public licen[cs]e"),
     ("MPL2", r"subject to the terms of the mozilla public licen[cs]e,? v(\.|ersion)? ?2\.0"),
@@ -74,6 +77,7 @@ LICENSE_RULES = [
     ("Apache-2.0", ["ApacheLic2"]),
     ("MIT", ["MITPermission", "MITNotice", "MITAsIs", "MITLiability"]),
     ("MIT", ["MITPermission", "MITNotice"]),
+    ("MIT", ["MITPermission"]),
     ("MIT", ["MITName"]),
     ("ISC", ["ISCPermission"]),
     ("BSD-3-Clause", ["BSDPermission", "BSDSource", "BSDBinary", "BSDEndorse", "BSDAsIs", "BSDLiability"]),
@@ -114,10 +118,9 @@ def _normalised(sentence: Column) -> Column:
 
 def _sentence_id(sentence: Column) -> Column:
     """Identifier of a normalised sentence; `Unknown` if no known sentence is in it."""
-    found = None
+    found = F.when(sentence.rlike(DENIAL), "Unknown")
     for name, pattern in LICENSE_SENTENCES:
-        hit = sentence.rlike(pattern)
-        found = F.when(hit, name) if found is None else found.when(hit, name)
+        found = found.when(sentence.rlike(pattern), name)
     return found.otherwise("Unknown")
 
 
@@ -130,10 +133,10 @@ def license_sentences(text: Column) -> Column:
 
 def match_rules(sentence_ids: Column) -> Column:
     """Licences whose rules match, in order of precedence, and how many sentences no rule used."""
-    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("," + ",".join(ids) + ",").alias("ids"))
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("," + ",,".join(ids) + ",").alias("ids"))
                       for name, ids in LICENSE_RULES))
     # doubled commas keep neighbours apart, so that a rule's text never runs into the next sentence's
-    start = F.struct(F.concat(F.lit(","), F.array_join(sentence_ids, ","), F.lit(",")).alias("left"),
+    start = F.struct(F.concat(F.lit(","), F.array_join(sentence_ids, ",,"), F.lit(",")).alias("left"),
                      F.array().cast("array<string>").alias("found"))
     done = F.aggregate(rules, start, lambda state, rule: F.when(
         F.contains(state["left"], rule["ids"]),

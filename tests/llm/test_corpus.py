@@ -108,6 +108,18 @@ def test_licenses(spark):
     assert found[6].sentence_ids == ["Unknown"] and found[6].unmatched_sentences == 1
 
 
+def test_short_notices_and_denials(spark):
+    # made-up notices
+    rows = [(1, "Licensed under the GNU General Public License v3.0", ["GPL-3.0-only"], 0),
+            (2, "SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"], 0), (3, "Licensed under GPLv3", ["GPL-3.0-only"], 0),
+            (4, "SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"], 0), (5, "SPDX-License-Identifier: MIT", ["MIT"], 0),
+            (6, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.", ["MIT"], 0),
+            (7, "This file is not released under the MIT License.", [], 1), (8, "It isn't licensed under GPLv3.", [], 1),
+            (9, "Released under the MIT License. Released under the MIT License.", ["MIT"], 0)]
+    found = licenses.declared_licenses(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.licenses, r.unmatched_sentences) for r in found} == {i: (names, n) for i, _, names, n in rows}
+
+
 def test_every_known_license_sentence_is_found_alone(spark):
     # the shortest wording of each known sentence
     wordings = {
