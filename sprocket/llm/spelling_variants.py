@@ -118,7 +118,8 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = (chosen.select("word", "n", F.explode("pivots").alias("at"))
               .select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("shift"))
               .select(F.explode(sides).alias("key"), F.col("word").alias("pivot_word"), F.col("n").alias("pivot_n")))
-    pairs = pivots.join(met, (pivots.key == met.key) & (F.levenshtein("pivot_word", "word", 1) == 1))
+    # the stored words take little room, but their keys are many times more rows: too many to broadcast
+    pairs = pivots.join(met.hint("merge"), (pivots.key == met.key) & (F.levenshtein("pivot_word", "word", 1) == 1))
     both = F.explode(F.array(F.struct(F.col("word"), F.col("pivot_word").alias("near"), F.col("pivot_n").alias("near_n")),
                              F.struct(F.col("pivot_word").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
     return pairs.select(both.alias("pair")).select("pair.*").distinct()
@@ -132,7 +133,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.coalesce("form", "word").alias("root")), "word-roots")
     while True:
         onward = links.where("root != word").select(F.col("word").alias("root"), F.col("root").alias("further"))
-        longer = stored(links.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"),
+        longer = stored(links.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"),
                                                                   F.col("further").isNotNull().alias("moved")), "word-roots")
         links = longer.select("word", "root")
         if longer.where("moved").isEmpty():
@@ -153,7 +154,7 @@ def spelling_variants(words: DataFrame, least_ratio: int = 2) -> DataFrame:
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best"))
     close = -F.col("best.order") >= least_ratio * F.col("n")
-    variants = stored(words.join(best, "word", "left").select(
+    variants = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(close, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(close, -F.col("best.order")).alias("form_n")), "word-forms")
-    return variants.join(follow_forms(variants), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return variants.join(follow_forms(variants).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -69,3 +69,8 @@ def test_words_of_documents(spark):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_meeting_keys_are_never_broadcast(spark):
+    frame = spark.createDataFrame(list(made_up_words().items()), "word string, n long")
+    assert "BroadcastHashJoin" not in near_words(frame)._jdf.queryExecution().toString()
