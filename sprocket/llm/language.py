@@ -28,6 +28,8 @@ LONGEST = 3
 #: Labelled documents per language that the model is fitted on, about.
 SAMPLE_PER_LANGUAGE = 500
 UNDETERMINED = "und"
+#: Bytes of text whose n-grams are held at once; they take over 100 times as much memory.
+SLICE_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -68,7 +70,7 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of the partition each feature occurs."""
     total, seen = np.zeros(FEATURES, np.int64), 0
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, size=SLICE_BYTES):
         features, text, _ = text_features(batch.column("text"))
         pairs = np.unique(text * FEATURES + features)
         total += np.bincount(pairs % FEATURES, minlength=FEATURES)
@@ -78,7 +80,7 @@ def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, size=SLICE_BYTES):
         features, text, _ = text_features(batch.column("text"))
         pairs, counts = np.unique(text * FEATURES + features, return_counts=True)
         bounds = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * FEATURES).astype(np.int32)
@@ -173,7 +175,7 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Lang
 
 def _language_rows(model: LanguageModel, names: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, size=SLICE_BYTES):
             languages, chance = model.predict(batch.column("text"))
             kept = [batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(languages, pa.string()), pa.array(chance)], [*names, "lang_pred", "score"])

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -351,3 +353,18 @@ def test_repeats_stay_with_their_text_where_ids_are_shared(spark):
     got = sorted((r.doc_id, r.n_words, r.n_removed) for r in found.collect())
     assert got[:4] == [(1, 60, 0), (2, 60, 0), (2, 60, 0), (2, 61, 60)] and got[6] == (4, 60, 60)
     assert sorted(n for _, _, n in got[4:6]) == [0, 60]  # of two texts with one id, one counts as the earlier
+
+
+def peak_megabytes(rows, texts: list[str]) -> float:
+    """Memory that a task function takes for one batch of texts, without the batch."""
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    for _ in rows(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    return peak
+
+
+def test_ngrams_of_many_texts_are_not_held_at_once():
+    assert peak_megabytes(language._frequency_rows, ["some words to count " * 100] * 2000) < 150
