@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from sprocket.plans.models import Models
@@ -50,3 +53,25 @@ def test_stream_reads_tables_stored_as_folders(spark, small_dir, scratch_dir):
              .option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/out").count() == raw.sales().count()
+
+
+@pytest.fixture()
+def parts_dir(spark, small_dir, scratch_dir) -> str:
+    """The tables of sales streams, each sales table as a folder of four part files."""
+    raw = Models.at(spark, small_dir).raw
+    for name in raw.sales_shards:
+        raw.table(name).repartition(4).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    for name in ("products", "returns_data"):
+        raw.table(name).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    return f"{scratch_dir}/in"
+
+
+def batches_with_lines(checkpoint: str) -> int:
+    """Batches that took files; one more may only close what the watermark has passed."""
+    return sum(not name.startswith(".") for name in os.listdir(f"{checkpoint}/sources/0"))
+
+
+def test_daily_stream_takes_a_table_of_part_files_per_batch(spark, small_dir, parts_dir, scratch_dir):
+    got = sales_stream.stream_daily_territory_revenue(spark, parts_dir, f"{scratch_dir}/out")
+    assert batches_with_lines(f"{scratch_dir}/out/checkpoints/daily_territory") == 3
+    assert got.agg(F.sum("lines")).first()[0] == Models.at(spark, small_dir).raw.sales().count()
