@@ -75,3 +75,14 @@ def test_daily_stream_takes_a_table_of_part_files_per_batch(spark, small_dir, pa
     got = sales_stream.stream_daily_territory_revenue(spark, parts_dir, f"{scratch_dir}/out")
     assert batches_with_lines(f"{scratch_dir}/out/checkpoints/daily_territory") == 3
     assert got.agg(F.sum("lines")).first()[0] == Models.at(spark, small_dir).raw.sales().count()
+
+
+def test_seen_lines_are_kept_on_disk(spark, small_dir, parts_dir, scratch_dir):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    got = sales_stream.stream_dedup_sales_lines(spark, parts_dir, f"{scratch_dir}/out")
+    with open(f"{scratch_dir}/out/checkpoints/dedup/offsets/0", encoding="utf-8") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert batches_with_lines(f"{scratch_dir}/out/checkpoints/dedup") == 3
+    assert got.count() == Models.at(spark, small_dir).raw.sales().distinct().count()
+    assert spark.conf.get(name) == before
