@@ -86,3 +86,10 @@ def test_seen_lines_are_kept_on_disk(spark, small_dir, parts_dir, scratch_dir):
     assert batches_with_lines(f"{scratch_dir}/out/checkpoints/dedup") == 3
     assert got.count() == Models.at(spark, small_dir).raw.sales().distinct().count()
     assert spark.conf.get(name) == before
+
+
+def test_scorecard_is_not_rebuilt_for_every_part_file(spark, small_dir, parts_dir, scratch_dir):
+    got = sales_stream.stream_kpi_scorecard(spark, parts_dir, f"{scratch_dir}/out").collect()
+    assert batches_with_lines(f"{scratch_dir}/out/checkpoints/scorecard") == 3
+    m = Models.at(spark, small_dir)
+    assert got == fct_kpi_master(m.fct_sales, m.fct_returns).collect()
