@@ -93,3 +93,9 @@ def test_scorecard_is_not_rebuilt_for_every_part_file(spark, small_dir, parts_di
     assert batches_with_lines(f"{scratch_dir}/out/checkpoints/scorecard") == 3
     m = Models.at(spark, small_dir)
     assert got == fct_kpi_master(m.fct_sales, m.fct_returns).collect()
+
+
+def test_watermarked_stream_takes_a_table_of_part_files_per_batch(spark, parts_dir, scratch_dir):
+    got = sales_stream.stream_watermarked_daily_revenue(spark, parts_dir, f"{scratch_dir}/out")
+    assert batches_with_lines(f"{scratch_dir}/out/checkpoints/watermarked") == 3
+    assert 0 < got.count() == got.select("order_date").distinct().count()
