@@ -368,3 +368,9 @@ def peak_megabytes(rows, texts: list[str]) -> float:
 
 def test_ngrams_of_many_texts_are_not_held_at_once():
     assert peak_megabytes(language._frequency_rows, ["some words to count " * 100] * 2000) < 150
+
+
+def test_word_pairs_are_counted_in_bounded_memory():
+    words = [f"w{k * 7919 % 100_003}" for k in range(2_500_000)]
+    texts = [" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]
+    assert peak_megabytes(ngram_model._count_rows(8), texts) < 150
