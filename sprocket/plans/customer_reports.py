@@ -274,7 +274,7 @@ def _worse_by_value(customers: DataFrame, value: str, worse: str, descending: bo
     order = F.col(value).desc() if descending else F.col(value)
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     counts = customers.groupBy(value).count().select(value, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(worse))
-    return customers.join(counts, value)
+    return customers.join(F.broadcast(counts), value)  # most customers may share a value, which would be one task
 
 
 def customer_rfm_segments(fct: DataFrame, customers_once: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -295,8 +295,7 @@ def customer_rfm_segments(fct: DataFrame, customers_once: DataFrame, as_of: dt.d
         F.sum("revenue").cast(M38).alias("monetary")).join(registered, "customer_key", "left_semi")
     scored = _worse_by_value(_worse_by_value(buyers, "recency_days", "r_worse", True), "frequency", "f_worse", False)
     # revenue has about as many values as there are customers: rank it without gathering them
-    ranked = rank_within_groups(scored.withColumn("_all", F.lit(1)).withColumn("_loss", -F.col("monetary")),
-                                ["_all"], "_loss", "customer_key", "_rank")
+    ranked = rank_within_groups(scored.withColumn("_loss", -F.col("monetary")), [], "_loss", "customer_key", "_rank")
     totals = buyers.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("monetary").isNull()).alias("_unknown"))
     m_worse = F.coalesce(F.col("_rank") - 1 + F.col("_unknown"), F.lit(0))
     score = lambda worse: (F.floor(5 * worse / F.col("_n")) + 1).cast("int")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sprocket.operators.ordering import gapless_row_ids, rank_within_groups
+from sprocket.plans.customer_reports import _worse_by_value
 
 
 def _rows(seed: int, n: int):
@@ -63,3 +64,19 @@ def test_ids_are_gapless_with_columns_outside_the_key(spark):
         assert tuple(ids.agg(F.count_distinct("row_id"), F.min("row_id"), F.max("row_id")).first()) == (n, 1, n)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_rank_over_all_rows_gathers_them_nowhere(spark):
+    values = {k: k % 7 for k in range(100)} | {100: None}
+    df = spark.createDataFrame(list(values.items()), "k long, v long")
+    ranked = rank_within_groups(df, [], "v", "k", "rnk", num_partitions=3)
+    known = [v for v in values.values() if v is not None]
+    assert {r.k: r.rnk for r in ranked.collect()} == {
+        k: None if v is None else 1 + sum(x > v for x in known) for k, v in values.items()}
+
+
+def test_customers_are_not_gathered_by_value(spark):
+    buyers = spark.range(50).selectExpr("id AS customer_key", "1L AS frequency").repartition(4)
+    got = _worse_by_value(buyers, "frequency", "worse", False)
+    assert "ResolvedHint (strategy=broadcast)" in got._jdf.queryExecution().analyzed().toString()
+    assert [r.worse for r in got.collect()] == [0] * 50
