@@ -5,9 +5,9 @@ customer, of that customer's lifetime revenue: a line-weighted mean. Instead
 of joining per-customer totals back onto every line (a second pass over the
 fact), it is computed as sum(lines x revenue) / sum(lines) over the
 per-customer table. Every other KPI comes from one ungrouped aggregate of the
-fact, the per-customer table, and one ungrouped aggregate of returns; the
-three one-row results are cross-joined, which is safe because each is
-exactly one row.
+fact, the number of distinct orders, the per-customer table, and one ungrouped
+aggregate of returns; the four one-row results are cross-joined, which is safe
+because each is exactly one row.
 """
 
 from __future__ import annotations
@@ -46,55 +46,56 @@ def customer_lifetime(fct_sales: DataFrame) -> DataFrame:
     )
 
 
+def _totals(rows: DataFrame, start: str = "order_date", end: str = "order_date", lines: str | None = None,
+            units: str = "order_quantity", revenue: str = "order_line_revenue", cost: str = "order_line_cost",
+            profit: str = "order_line_profit") -> DataFrame:
+    """Dates, lines, units and money of all rows together: one row, and no row is shuffled for it."""
+    return rows.agg(
+        F.min(start).alias("start"), F.max(end).alias("end"),
+        F.coalesce(F.sum(lines), F.lit(0)).alias("lines") if lines else F.count(F.lit(1)).alias("lines"),
+        F.sum(units).alias("units"), F.sum(revenue).alias("revenue"), F.sum(cost).alias("cost"), F.sum(profit).alias("profit"))
+
+
+def line_totals(fct_sales: DataFrame) -> DataFrame:
+    """The totals of sales lines. Those of several batches merge by ``merge_totals``."""
+    return _totals(fct_sales)
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Combine the totals of batches into one row."""
+    return _totals(totals, "start", "end", "lines", "units", "revenue", "cost", "profit")
+
+
 def order_partials(fct_sales: DataFrame) -> DataFrame:
-    """Sales lines reduced to one row per (customer, order): dates, lines,
-    units and money. Partials of the same pair from different batches merge
-    by ``merge_order_partials``, so a stream can keep these instead of lines."""
+    """Sales lines reduced to one row per (customer, order) with lines and
+    revenue. Partials of the same pair from different batches merge by
+    ``merge_order_partials``, so a stream can keep these instead of lines."""
     return fct_sales.groupBy("customer_key", "order_number").agg(
-        F.min("order_date").alias("start"),
-        F.max("order_date").alias("end"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_quantity").alias("units"),
-        F.sum("order_line_revenue").alias("revenue"),
-        F.sum("order_line_cost").alias("cost"),
-        F.sum("order_line_profit").alias("profit"),
-    )
+        F.count(F.lit(1)).alias("lines"), F.sum("order_line_revenue").alias("revenue"))
 
 
 def merge_order_partials(partials: DataFrame) -> DataFrame:
     """Combine partials of the same (customer, order) into one row."""
     return partials.groupBy("customer_key", "order_number").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
-        F.sum("profit").alias("profit"))
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
 
 
 def fct_kpi_master(fct_sales: DataFrame, fct_returns: DataFrame) -> DataFrame:
     """Exactly one row of the 24 all-time KPIs over the two facts.
 
-    Lines are first reduced, with map-side combining, to one row per
-    (customer, order). The global totals come from one such reduction and
-    the per-customer loyalty figures from another (each reads only the
-    columns it needs); a customer's orders are then a plain count, with no
-    distinct aggregate. Global distinct orders are counted over order
-    numbers, not summed from customers, since an order may carry more than
-    one customer key.
+    Sums and dates need no grouping. Distinct orders are counted over order
+    numbers, not summed from customers, since an order may carry more than one
+    customer key. For the loyalty figures lines are reduced, with map-side
+    combining, to one row per (customer, order); a customer's orders are then
+    a plain count. Each pass reads and shuffles only the columns it needs.
     """
-    return kpi_from_order_partials(order_partials(fct_sales), fct_returns)
+    return scorecard_row(line_totals(fct_sales), fct_sales, order_partials(fct_sales), fct_returns)
 
 
-def kpi_from_order_partials(per_order: DataFrame, fct_returns: DataFrame) -> DataFrame:
-    """The scorecard row from one row per (customer, order) and the returns."""
-    totals = per_order.agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.count_distinct("order_number").alias("orders"),
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("cost").alias("cost"),
-        F.sum("profit").alias("profit"),
-    )
+def scorecard_row(totals: DataFrame, orders: DataFrame, per_order: DataFrame, fct_returns: DataFrame) -> DataFrame:
+    """The scorecard from the totals of all lines, rows that hold every order
+    number, one row per (customer, order), and the returns."""
+    counted = orders.select("order_number").distinct().agg(F.count("order_number").alias("orders"))
     per_customer = per_order.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count("order_number").alias("lifetime_orders"),
         F.sum("revenue").alias("lifetime_revenue"),
@@ -112,7 +113,7 @@ def kpi_from_order_partials(per_order: DataFrame, fct_returns: DataFrame) -> Dat
         F.sum("return_quantity").alias("units_returned"),
         F.sum("return_value").alias("return_value"),
     )
-    row = totals.crossJoin(F.broadcast(loyalty)).crossJoin(F.broadcast(returned))
+    row = totals.crossJoin(F.broadcast(counted)).crossJoin(F.broadcast(loyalty)).crossJoin(F.broadcast(returned))
     has_sales = F.col("lines") > 0
     r, o, n, u = F.col("revenue"), F.col("orders"), F.col("customers"), F.col("units")
     return row.select(

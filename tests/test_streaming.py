@@ -95,6 +95,15 @@ def test_scorecard_is_not_rebuilt_for_every_part_file(spark, small_dir, parts_di
     assert got == fct_kpi_master(m.fct_sales, m.fct_returns).collect()
 
 
+def test_scorecard_sums_are_not_merged_order_by_order(spark, small_dir, parts_dir, scratch_dir):
+    sales_stream.stream_kpi_scorecard(spark, parts_dir, f"{scratch_dir}/out")
+    orders = spark.read.parquet(f"{scratch_dir}/out/scorecard_order_partials")
+    assert set(orders.columns) == {"customer_key", "order_number", "lines", "revenue", "batch_id"}
+    totals = spark.read.parquet(f"{scratch_dir}/out/scorecard_totals")
+    assert totals.count() == 3
+    assert totals.agg(F.sum("lines")).first()[0] == Models.at(spark, small_dir).raw.sales().count()
+
+
 def test_watermarked_stream_takes_a_table_of_part_files_per_batch(spark, parts_dir, scratch_dir):
     got = sales_stream.stream_watermarked_daily_revenue(spark, parts_dir, f"{scratch_dir}/out")
     assert batches_with_lines(f"{scratch_dir}/out/checkpoints/watermarked") == 3
