@@ -6,7 +6,7 @@ lines, so that bad lines can be set apart and repaired at the source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.operators.relational import lookup_join, lookup_spreading_nulls, repeat_rows
@@ -24,12 +24,14 @@ def judge_sales_lines(stg_sales: DataFrame, products: DataFrame, customers: Data
     judged, and each further one fails 'repeated' only. Different lines with
     the same order number and line item conflict, and each of them fails.
     """
-    lines = stg_sales.groupBy(*STG_SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     key = ["order_number", "order_line_item"]
-    conflicts = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key, F.lit(True).alias("conflict"))
+    # copies and conflicting lines share their key, so lines are moved once to find both
+    lines = stg_sales.repartition(*key).groupBy(*STG_SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rivals = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    lines = lines.withColumn("conflict", (rivals > 1) & F.col("order_number").isNotNull() & F.col("order_line_item").isNotNull())
     catalogue = products.select("product_key", "product_price", "product_cost", F.lit(True).alias("known_product"))
     registered = customers.select(F.col("customer_key").alias("known_customer")).where("known_customer is not null").distinct()
-    priced = lookup_join(lines.join(conflicts, key, "left"), catalogue, "product_key", ["product_price", "product_cost", "known_product"])
+    priced = lookup_join(lines, catalogue, "product_key", ["product_price", "product_cost", "known_product"])
     priced = lookup_spreading_nulls(priced, registered, "customer_key", "known_customer")
     valued = value_lines(priced, ("copies", "conflict", "known_product", "known_customer"))
     failed = F.concat_ws(

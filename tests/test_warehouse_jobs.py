@@ -13,6 +13,7 @@ from sprocket.plans import monthly_report, price_history, quarantine
 from sprocket.plans.build import build_warehouse
 from sprocket.plans.customer_reports import cohort_retention_job, customer_360_job
 from sprocket.plans.sales_reports import category_performance_job, kpi_by_territory_job, return_rate_by_category_job
+from sprocket.plans.models import Models
 from sprocket.sources.publish import Warehouse
 from sprocket.sources.tables import RawTables
 
@@ -146,6 +147,13 @@ def test_quarantine_by_hand(spark, scratch_dir):
     assert accepted.select(columns).unionByName(bad.select(columns)).exceptAll(sales).isEmpty() and accepted.count() + bad.count() == len(lines)
 
 
+def test_quarantine_moves_lines_once_to_find_copies_and_conflicts(spark, small_dir):
+    m = Models.at(spark, small_dir)
+    judged = quarantine.judge_sales_lines(m.stg_sales, m.stg_product, m.stg_customer)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_number") == 1 and "Exchange hashpartitioning(order_date" not in plan
+
+
 def test_rows_repeat_in_blocks(spark):
     rows = repeat_rows(spark.createDataFrame([("a", 1), ("b", 70_000), ("c", 65_536)], "k string, n bigint"), "n")
     found = {r.k: (r.n, r.first, r.last, r.different) for r in rows.groupBy("k").agg(
