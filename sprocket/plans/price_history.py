@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprocket.operators.relational import lookup_join
-from sprocket.plans.marts import value_lines
+from sprocket.plans.marts import value_lines, with_margin
 from sprocket.sources.publish import Warehouse
 
 HISTORY, LISTS = "product_price_history", "product_lists"
@@ -74,8 +74,9 @@ def sales_at_period_price(stg_sales: DataFrame, history: DataFrame) -> DataFrame
     A product's versions travel as one row, so a line can't be multiplied, and
     the lookup spreads the lines of a hot product like that of the sales fact.
     """
-    versions = history.groupBy("product_key").agg(F.collect_list(F.struct("valid_from", "valid_to", *_VALUES)).alias("versions"))
+    values = (*_VALUES, "product_margin_pct")
+    versions = with_margin(history).groupBy("product_key").agg(F.collect_list(F.struct("valid_from", "valid_to", *values)).alias("versions"))
     day = F.col("order_date")
     valid = F.get(F.filter("versions", lambda v: (v.valid_from <= day) & (v.valid_to.isNull() | (v.valid_to > day))), F.lit(0))
     lines = lookup_join(stg_sales, versions, "product_key", ["versions"]).withColumn("version", valid)
-    return value_lines(lines.withColumns({value: F.col("version")[value] for value in _VALUES}))
+    return value_lines(lines.withColumns({value: F.col("version")[value] for value in values}))

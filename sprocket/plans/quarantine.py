@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.operators.relational import lookup_join, lookup_spreading_nulls, repeat_rows
-from sprocket.plans.marts import FCT_SALES_COLUMNS, STG_SALES_COLUMNS, value_lines, with_warehouse
+from sprocket.plans.marts import FCT_SALES_COLUMNS, STG_SALES_COLUMNS, value_lines, with_margin, with_warehouse
 from sprocket.plans.models import Models
 from sprocket.sources.publish import Warehouse, fresh_folder
 
@@ -29,9 +29,9 @@ def judge_sales_lines(stg_sales: DataFrame, products: DataFrame, customers: Data
     lines = stg_sales.repartition(*key).groupBy(*STG_SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     rivals = F.count(F.lit(1)).over(Window.partitionBy(*key))
     lines = lines.withColumn("conflict", (rivals > 1) & F.col("order_number").isNotNull() & F.col("order_line_item").isNotNull())
-    catalogue = products.select("product_key", "product_price", "product_cost", F.lit(True).alias("known_product"))
+    catalogue = with_margin(products.select("product_key", "product_price", "product_cost", F.lit(True).alias("known_product")))
     registered = customers.select(F.col("customer_key").alias("known_customer")).where("known_customer is not null").distinct()
-    priced = lookup_join(lines, catalogue, "product_key", ["product_price", "product_cost", "known_product"])
+    priced = lookup_join(lines, catalogue, "product_key", ["product_price", "product_cost", "product_margin_pct", "known_product"])
     priced = lookup_spreading_nulls(priced, registered, "customer_key", "known_customer")
     valued = value_lines(priced, ("copies", "conflict", "known_product", "known_customer"))
     failed = F.concat_ws(

@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from sprocket.functions import measures
 from sprocket.plans import marts, scorecard, staging
 from sprocket.sources import schemas
 
@@ -56,6 +58,20 @@ def test_line_measures(facts):
     assert rows[("SO4", 1)].stock_date is None
 
 
+def test_margin_is_worked_out_once_per_price(spark):
+    prices = [(p, c) for p in ("0.00", "0.03", "9.99", "3578.27", "-5.00", "12345678901234.56", None) for c in ("0.00", "0.01", "7.77", "2171.29", "-1.00", None)]
+    rows = [(q, p and D(p), c and D(c)) for p, c in prices for q in (1, 3, 7, -2, 0, None)]
+    lines = spark.createDataFrame(rows, "order_quantity int, product_price decimal(18,2), product_cost decimal(18,2)")
+    lines = lines.withColumns({c: F.lit(None).cast(t) for c, t in {
+        "order_date": "date", "stock_date": "date", "order_number": "string", "order_line_item": "int", "product_key": "bigint",
+        "customer_key": "bigint", "territory_key": "int"}.items()})
+    each = measures.line_margin_pct("order_quantity", "product_price", "product_cost").alias("each")
+    valued = marts.value_lines(marts.with_margin(lines).withColumn("each", each), ("each",))
+    assert valued.where("not (profit_margin_pct <=> each)").collect() == []
+    given = marts.value_lines(lines.withColumn("product_margin_pct", F.lit("12.34").cast("decimal(18,2)")))
+    assert {r.profit_margin_pct for r in given.where("order_quantity != 0").collect()} == {D("12.34")}
+
+
 def test_return_ids_and_values(facts):
     _, returns = facts
     rows = sorted(returns.collect(), key=lambda r: r.return_id)
