@@ -10,10 +10,14 @@ becomes the vector of its group counts.
    in which a partner can be. Listing rare shingles first keeps documents
    apart that only quote the same passage. How common a shingle is comes from
    a table of fixed size over all documents; it sets the order and nothing else.
-2. Sets that meet under some shingle form clusters of candidates. A cluster is
-   searched with a packed R-tree over count vectors: the summed coordinate
-   minima of two points, or of a point and the upper corner of a tree node,
-   bound the overlap from above. Pairs that survive are verified exactly.
+2. Sets that meet under some shingle form clusters of candidates. Each set has
+   a sketch of a few bytes: whether an odd or even number of its shingles fall
+   into each of many slots. Sketches differ in no more slots than sets differ
+   in shingles, so sets whose sketches are too far apart are told apart without
+   their texts. Only what is left forms the clusters whose texts are read.
+3. A cluster is searched with a packed R-tree over count vectors: the summed
+   coordinate minima of two points, or of a point and the upper corner of a tree
+   node, bound the overlap from above. Pairs that survive are verified exactly.
 
 A search emits a spanning set of links, never all pairs of a group. Large
 clusters are cut into blocks, and all pairs of blocks are searched in separate
@@ -22,11 +26,12 @@ tasks, so no link is lost and no task holds more than two blocks.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.llm.components import components
@@ -40,8 +45,9 @@ FANOUT = 16
 #: Slots of the table of common shingles, and of the parts in which it is added up.
 SLOTS = 1 << 24
 PART = 1 << 14
-#: Shingles of the sets in one block of a large cluster.
+#: Shingles of the sets, and bytes of their sketches, in one block of a large cluster.
 BLOCK_SHINGLES = 600_000
+BLOCK_SKETCH_BYTES = 1 << 18
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +74,22 @@ def signatures(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def sketches(hashes: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
+    """For each text's shingle set, the parity of the number of shingles in each slot, as bits.
+
+    The number of slots is a power of two, 64 or more, and no less than the number of shingles.
+    """
+    sizes = np.maximum(np.bincount(text, minlength=n), 64)
+    slots = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
+    begin = np.r_[0, np.cumsum(slots)]
+    slot = mix(hashes).view(np.int64) & (slots - 1)[text]
+    bits = np.packbits(np.bincount(begin[text] + slot, minlength=begin[-1]).astype(np.uint8) & 1)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((begin >> 3).astype(np.int32)), pa.py_buffer(bits)])
+
+
 _SET = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("doc_id", pa.int64()), ("digest", pa.int64()),
-                  ("n_shingles", pa.int64()), ("node", pa.int64())])
-_SET_COLUMNS = "part int, counts binary, doc_id long, digest long, n_shingles long, node long"
+                  ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary())])
+_SET_COLUMNS = "part int, counts binary, doc_id long, digest long, n_shingles long, node long, sketch binary"
 
 
 def _sets_and_counts(length: int):
@@ -84,15 +103,16 @@ def _sets_and_counts(length: int):
             sizes = np.bincount(text, minlength=n)
             yield pa.RecordBatch.from_arrays([
                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), batch.column("doc_id"), batch.column("digest"), pa.array(sizes, pa.int64()),
-                pa.array(signatures(hashes, text, n).view(np.int64), mask=sizes == 0)], schema=_SET)
+                pa.array(signatures(hashes, text, n).view(np.int64), mask=sizes == 0),
+                sketches(hashes, text, n)], schema=_SET)
         filled = np.flatnonzero(counts.reshape(-1, PART).any(axis=1))
         parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PART)[filled]
-        yield _parts(filled, [p.tobytes() for p in parts])
+        yield _parts(filled, [zlib.compress(p.tobytes(), 1) for p in parts])  # most slots are empty
     return rows
 
 
 def _parts(parts: np.ndarray | list[int], counts: list[bytes]) -> pa.RecordBatch:
-    none = [pa.nulls(len(counts), pa.int64())] * 4
+    none = [pa.nulls(len(counts), field.type) for field in list(_SET)[2:]]
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(counts, pa.binary()), *none], schema=_SET)
 
 
@@ -104,12 +124,12 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = batch.filter(batch.column("part").is_valid())
         for part, counts in zip(counted.column("part").to_pylist(), counted.column("counts")):
             sums.setdefault(part, np.zeros(PART, np.int64))
-            sums[part] += np.frombuffer(counts.as_buffer(), np.uint8)
+            sums[part] += np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint8)
     yield _parts(list(sums), [np.clip(64 + 8 * (n - n.mean()) / np.sqrt(n.mean() + 1), 0, 255).astype(np.uint8).tobytes() for n in sums.values()])
 
 
 def sets_and_commonness(documents: DataFrame, length: int) -> tuple[DataFrame, np.ndarray]:
-    """doc_id, digest, n_shingles and node (equal for equal sets) of every document, and how common shingles are.
+    """doc_id, digest, n_shingles, node (equal for equal sets) and sketch of every document, and how common shingles are.
 
     The latter is by slots of their hashes: a table of SLOTS bytes, whatever the number of documents.
     """
@@ -175,6 +195,25 @@ def _key_rows(length: int, percent: int, common: np.ndarray):
     return rows
 
 
+def sketch_links(marks: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets joined by chains of pairs that may be similar, as far as sketches tell."""
+    width = min(map(len, marks), default=8)  # longer sketches are folded: slots that fall together add up
+    marks = np.array([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, width // 8)) for m in marks])
+    links = []
+    waiting = np.arange(len(sizes))
+    while len(waiting):
+        reached, waiting = [int(waiting[0])], waiting[1:]
+        while reached and len(waiting):
+            at = reached.pop()
+            apart = np.bitwise_count(marks[waiting] ^ marks[at]).sum(axis=1, dtype=np.int64)
+            apart = np.maximum(apart, np.abs(sizes[waiting] - sizes[at]))
+            near = apart * (100 + percent) <= (100 - percent) * (sizes[waiting] + sizes[at])
+            found, waiting = waiting[near].tolist(), waiting[~near]
+            reached += found
+            links += [(at, other) for other in found]
+    return links
+
+
 class CountTree:
     """Packed R-tree over count vectors; finds the points that may overlap a query enough."""
 
@@ -233,6 +272,18 @@ def spanning_links(hashes: np.ndarray, text: np.ndarray, n: int, percent: int) -
     return links
 
 
+def _node_links(nodes: np.ndarray, links: list[tuple[int, int]]) -> pa.Table:
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+
+
+def _sketch_link_rows(percent: int):
+    def rows(table: pa.Table) -> pa.Table:
+        links = sketch_links(table.column("sketch").to_pylist(), table.column("size").to_numpy(), percent)
+        return _node_links(table.column("node").to_numpy(), links)
+    return rows
+
+
 def _link_rows(length: int, percent: int):
     readers = []
 
@@ -242,9 +293,7 @@ def _link_rows(length: int, percent: int):
         table = table.combine_chunks()
         words = readers[0].read(*text_buffer(table.column("text").chunk(0)))
         links = spanning_links(*shingle_sets(words, length), table.num_rows, percent)
-        nodes = table.column("node").to_numpy()
-        return pa.table({"a": nodes[[a for a, _ in links]].astype(np.int64) if links else pa.array([], pa.int64()),
-                         "b": nodes[[b for _, b in links]].astype(np.int64) if links else pa.array([], pa.int64())})
+        return _node_links(table.column("node").to_numpy(), links)
     return rows
 
 
@@ -264,6 +313,17 @@ def _with_digest_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.mapInArrow(rows, documents.schema)
 
 
+def _in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """Deal the members of each component to blocks, and repeat each for all pairs (low, high) of blocks that have its own.
+
+    `blocks` is an aggregate: the number of blocks of a component.
+    """
+    i, k = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("k")
+    return (members.join(members.groupBy("component").agg(blocks.cast("int").alias("blocks")), "component")
+            .withColumn("i", i).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("i", k)).withColumn("high", F.greatest("i", k)).drop("i", "k", "blocks"))
+
+
 def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -288,15 +348,16 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     edges = F.array(*map(F.lit, size_edges().tolist()))
     size_class = lambda n: F.size(F.filter(edges, lambda e: e <= n))
     smallest_partner = F.ceil(F.col("size") * percent / 100)
+    candidates = stored(
+        example.select("node", "size", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))).alias("size_class"))
+        .withColumn("member", member("node")).join(clusters, "member").select("node", "size", "component")
+        .join(sets.where("node is not null").groupBy("node").agg(F.first("sketch").alias("sketch")), "node"), "candidates")
+    near = _in_blocks(candidates, F.ceil(F.sum(F.length("sketch")) / BLOCK_SKETCH_BYTES)).groupBy("component", "low", "high").applyInArrow(
+        _sketch_link_rows(percent), "a long, b long")
     # where each set is searched is settled on rows without texts; a text then travels only if it has a place
-    placed = (example.withColumn("size_class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
-              .withColumn("member", member("node")).join(clusters, "member").drop("member", "size_class").distinct())
-    placed = stored(placed, "cluster-members")
-    blocks = placed.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    # a member of block i is needed in the searches of all pairs of blocks that have i
-    i, k = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("k")
-    places = (placed.join(blocks, "component").withColumn("i", i).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .groupBy("doc_id", "digest", "node").agg(F.collect_list(F.struct("component", F.least("i", k).alias("low"), F.greatest("i", k).alias("high"))).alias("places")))
+    placed = stored(example.join(components(near), "node"), "cluster-members")
+    places = _in_blocks(placed, F.ceil(F.sum("size") / BLOCK_SHINGLES)).groupBy("doc_id", "digest", "node").agg(
+        F.collect_list(F.struct("component", "low", "high")).alias("places"))
     searched = (_with_digest_in(documents, placed).join(places, ["doc_id", "digest"])
                 .dropDuplicates(["doc_id", "digest"]).select("node", "text", F.inline("places")))
     links = searched.groupBy("component", "low", "high").applyInArrow(_link_rows(length, percent), "a long, b long")
@@ -304,7 +365,7 @@ def near_copy_groups(documents: DataFrame, length: int = 5, percent: int = 80) -
     smallest = linked.join(example.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     group = linked.join(smallest, "component").select("node", "component_id")
     named = example.select("node", "doc_id").join(group, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return lookup_join(sets, named, "node", ["component_id"]).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return lookup_join(sets.drop("sketch"), named, "node", ["component_id"]).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from sprocket.llm import (language, licenses, minhash, near_copies, ngram_model,
                           segmentations, token_files, url_rules)
 from sprocket.llm.components import components
 from sprocket.llm.elias_fano import EliasFano
+from sprocket.llm.tables import stored
 from sprocket.llm.words import SPACED, WordReader, text_buffer
 
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -318,6 +319,33 @@ def test_near_copies_of_texts_that_share_an_id(spark):
     assert len(groups) == 24 and all(r.component_id == r.doc_id // 10 * 10 for r in groups)
 
 
+def test_texts_that_share_one_passage_are_not_searched(spark, monkeypatch):
+    # made up for the test: all texts quote one passage, and only the last two are near copies
+    quote = " ".join(f"quoted{k}" for k in range(40))
+    rows = [(n, f"{quote} " + " ".join(f"own{min(n, 28)}_{k}" for k in range(60)) + " end" * (n == 29)) for n in range(30)]
+    kept = {}
+    monkeypatch.setattr(near_copies, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    groups = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {n: min(n, 28) for n in range(30)}
+    assert sorted(r.doc_id for r in kept["cluster-members"].collect()) == [28, 29]
+
+
+def test_sketches_never_part_similar_sets():
+    draw = np.random.default_rng(3)
+    for size in (1, 10, 19, 200, 3000):
+        shared, gone = draw.integers(0, 1 << 60, size).astype(np.uint64), size // 10
+        other = shared[gone:]  # nine tenths are in common, no more
+        marks = near_copies.sketches(np.r_[shared, other], np.repeat([0, 1], [size, size - gone]), 2).to_pylist()
+        assert near_copies.sketch_links(marks, np.array([size, size - gone]), 90) == [(0, 1)]
+
+
+@pytest.mark.parametrize("size", [70, 1000, 20_000])
+def test_sketches_part_sets_of_any_size(size):
+    hashes = np.random.default_rng(4).integers(0, 1 << 60, 6 * size).astype(np.uint64)
+    marks = near_copies.sketches(hashes, np.repeat(np.arange(6), size), 6).to_pylist()
+    assert near_copies.sketch_links(marks, np.full(6, size), 80) == []
+
+
 def test_spanning_links_join_a_chain_in_any_tree():
     base = np.random.default_rng(5).integers(0, 1 << 60, 400).astype(np.uint64)
     sets = [base[4 * k:4 * k + 200] for k in range(40)]
