@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sprocket.plans.customer_marketing import reengagement_contacts, second_purchase_curve
 from sprocket.plans.demand import margin_change_drivers, subcategory_demand_forecast
 from sprocket.plans.models import Models
+from sprocket.operators.relational import repeat_rows
+from sprocket.plans import recommendations
 from sprocket.plans.recommendations import recommend_products, subcategory_lifts
 
 D = dt.date
@@ -57,6 +59,17 @@ def test_recommendations_run_out_only_with_the_candidates(spark):
     assert recommend_products(spark.createDataFrame([], LINES), products, customers).count() == 0
 
 
+def test_products_are_ranked_once_for_buyers_with_equal_subcategories(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(recommendations, "repeat_rows", lambda rows, times: ranked.append(rows.count()) or repeat_rows(rows, times))
+    lines = [(c, str(c), D(2017, 1, 1), c % 3) for c in range(90)] + [(90, "last", D(2017, 6, 1), 0)]
+    products = spark.createDataFrame([(p, 1) for p in range(3)], "product_key bigint, product_subcategory_key int")
+    customers = spark.createDataFrame([(c,) for c in range(90)], "customer_key bigint")
+    rows = recommend_products(spark.createDataFrame(lines, LINES), products, customers).collect()
+    assert sorted((r.customer_key, r.product_key) for r in rows) == [(c, p) for c in range(90) for p in range(3) if p != c % 3]
+    assert ranked == [1]
+
+
 def test_lifts_by_hand(spark):
     bought = spark.createDataFrame([(1, 1, 10), (1, 2, 20), (2, 1, 10), (2, 3, 10), (3, 2, 20)], "customer_key bigint, product_key bigint, shelf int")
     lifts = {(r.had, r.wants): r.lift for r in subcategory_lifts(bought).collect()}
