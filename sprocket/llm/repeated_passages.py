@@ -32,6 +32,8 @@ from sprocket.llm.words import SPACED, WordReader, Words, in_slices, text_buffer
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 10
+#: Bytes of text that spans are cut out of at once.
+CUT_BYTES = 1 << 20
 
 _NO_PHRASE = np.uint64(2**64 - 1)
 
@@ -164,7 +166,7 @@ _HELPERS = ("phrases", "variant", "variants", "spans")
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count and cut out the spans of every document; its own columns stay."""
     reader = WordReader(SPACED)
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, size=CUT_BYTES):
         data, offsets = text_buffer(batch.column("text"))
         words = reader.read(data, offsets)
         change = np.zeros(len(words.hashes) + 1, np.int64)

@@ -402,3 +402,16 @@ def test_word_pairs_are_counted_in_bounded_memory():
     words = [f"w{k * 7919 % 100_003}" for k in range(2_500_000)]
     texts = [" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]
     assert peak_megabytes(ngram_model._count_rows(8), texts) < 150
+
+
+def test_many_texts_are_scored_and_cut_in_bounded_memory():
+    words = [f"w{k * 7919 % 100_003}" for k in range(1_500_000)]
+    texts = [" ".join(words[k:k + 300]) for k in range(0, len(words), 300)]
+
+    def with_columns(rows):
+        span = pa.list_(pa.struct([("variant", pa.int32()), ("start", pa.int32()), ("windows", pa.int32())]))
+        return lambda batches: rows(b.append_column("doc_id", pa.array(range(b.num_rows))).append_column(
+            "spans", pa.array([[(0, 5, 3)]] * b.num_rows, span)) for b in batches)
+
+    assert peak_megabytes(with_columns(ngram_model._score_rows([])), texts) < 90
+    assert peak_megabytes(with_columns(repeated_passages._kept_rows), texts) < 90
