@@ -108,3 +108,23 @@ def test_watermarked_stream_takes_a_table_of_part_files_per_batch(spark, parts_d
     got = sales_stream.stream_watermarked_daily_revenue(spark, parts_dir, f"{scratch_dir}/out")
     assert batches_with_lines(f"{scratch_dir}/out/checkpoints/watermarked") == 3
     assert 0 < got.count() == got.select("order_date").distinct().count()
+
+
+@pytest.mark.parametrize("stream, checkpoint", [("stream_watermarked_daily_revenue", "watermarked"),
+                                                ("stream_daily_territory_revenue", "daily_territory")])
+def test_state_of_days_has_few_partitions(spark, small_dir, scratch_dir, stream, checkpoint):
+    run = getattr(sales_stream, stream)
+    want = run(spark, small_dir, f"{scratch_dir}/plain")
+    changed = {"spark.sql.shuffle.partitions": "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        got = run(spark, small_dir, f"{scratch_dir}/joined")  # here the lines are shuffled to meet their prices
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stores = [name for name in os.listdir(f"{scratch_dir}/joined/checkpoints/{checkpoint}/state/0") if name.isdigit()]
+    assert len(stores) == sales_stream.DAY_STATE_PARTITIONS
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
