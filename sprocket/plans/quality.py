@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sprocket.functions import dates, text
 from sprocket.functions.measures import exact_ratio
-from sprocket.operators.relational import attach_totals, lookup_spreading_nulls
+from sprocket.operators.relational import attach_totals, deal_by_key, lookup_spreading_nulls
 from sprocket.plans import staging
 from sprocket.plans.duck import duck_capitalize, duck_iso, duck_key, duck_ratio, duck_us
 from sprocket.plans.marts import with_warehouse
@@ -42,7 +42,7 @@ def _union(dfs: Sequence[DataFrame]) -> DataFrame:
 def check_unique(df: DataFrame, cols: Sequence[str], model: str) -> DataFrame:
     """Key values on more than one row; NULL or partly NULL keys are skipped."""
     not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    dup = df.where(not_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(
+    dup = deal_by_key(df.where(not_null).select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(
         F.col("occurrences") > 1)
     value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
     return dup.select(F.lit(model).alias("model"), F.lit(",".join(cols)).alias("key_columns"),

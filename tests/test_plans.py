@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from sprocket.plans import customer_reports, marts, sales_reports, scorecard, staging
+from sprocket.operators import relational
+from sprocket.plans import customer_reports, marts, quality, sales_reports, scorecard, staging
 from sprocket.plans.models import Models
 
 
@@ -44,3 +45,18 @@ def test_scans_read_only_needed_columns(models):
     sales_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "ordernumber" in line]
     assert sales_schemas
     assert all("stockdate" not in line and "customerkey" not in line for line in sales_schemas)
+
+
+def test_nearly_unique_keys_are_counted_only_once_dealt(spark, models, monkeypatch):
+    monkeypatch.setattr(relational, "KEY_BYTES", 1 << 10)
+    key = ["order_number", "order_line_item"]
+    found = quality.check_unique(models.stg_sales, key, "stg_sales")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        found.explain()
+    plan = out.getvalue()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")  # a plan shows later steps first
+    parts = relational.deal_by_key(models.stg_sales.select(*key)).rdd.getNumPartitions()
+    assert parts > spark.sparkContext.defaultParallelism
+    want = models.stg_sales.dropna(subset=key).groupBy(*key).count().where("count > 1")
+    assert found.count() == want.count()
