@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -24,6 +26,17 @@ def test_parse_mixed_date(spark):
                    None, None, None, None, None, None, None]
 
 
+def test_dates_are_cast_and_still_read_strictly(spark):
+    values = ["2015-01-02\n", "1/2/2015\n", "2/29/2015", "2/29/2016", "2015-01-02T00:00", "epoch", "0/1/2015", "1/1/0001", "12/31/9999"]
+    d = dt.date
+    assert _one_col(spark, values, dates.parse_mixed_date) == [
+        None, None, None, d(2016, 2, 29), None, None, None, d(1, 1, 1), d(9999, 12, 31)]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        spark.range(1).select(dates.parse_mixed_date(F.col("id").cast("string"))).explain()
+    assert "gettimestamp" not in out.getvalue()  # parsing by a pattern, which took much of the time of a build
+
+
 def test_date_text_format(spark):
     got = _one_col(spark, ["2015-01-02", "1/13/2015", "2/30/2016", "", None], dates.date_text_format)
     assert got == ["iso", "us", "unparsable", "unparsable", "null"]
