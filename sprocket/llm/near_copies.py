@@ -45,6 +45,8 @@ FANOUT = 16
 #: Slots of the table of common shingles, and of the parts in which it is added up.
 SLOTS = 1 << 24
 PART = 1 << 14
+#: Bytes of text whose shingles a task holds at once.
+SLICE_BYTES = 1 << 19
 #: Shingles of the sets, and bytes of their sketches, in one block of a large cluster.
 BLOCK_SHINGLES = 600_000
 BLOCK_SKETCH_BYTES = 1 << 18
@@ -95,10 +97,11 @@ _SET_COLUMNS = "part int, counts binary, doc_id long, digest long, n_shingles lo
 def _sets_and_counts(length: int):
     """Each document's shingle set as a number, and per partition how many sets have a shingle in each slot, in parts of the table."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts = WordReader(SPACED, lower=True), np.zeros(SLOTS, np.int32)
-        for batch in in_slices(batches):
+        reader, counts = WordReader(SPACED, lower=True), np.zeros(SLOTS, np.uint8)
+        for batch in in_slices(batches, size=SLICE_BYTES):
             hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
-            np.add.at(counts, (hashes % np.uint64(SLOTS)).astype(np.int64), 1)
+            slots, more = np.unique((hashes % np.uint64(SLOTS)).astype(np.int64), return_counts=True)
+            counts[slots] = np.minimum(counts[slots] + more, 255)  # one byte a slot: many tasks hold such a table at once
             n = batch.num_rows
             sizes = np.bincount(text, minlength=n)
             yield pa.RecordBatch.from_arrays([
@@ -106,8 +109,7 @@ def _sets_and_counts(length: int):
                 pa.array(signatures(hashes, text, n).view(np.int64), mask=sizes == 0),
                 sketches(hashes, text, n)], schema=_SET)
         filled = np.flatnonzero(counts.reshape(-1, PART).any(axis=1))
-        parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, PART)[filled]
-        yield _parts(filled, [zlib.compress(p.tobytes(), 1) for p in parts])  # most slots are empty
+        yield _parts(filled, [zlib.compress(counts[at:at + PART], 1) for at in filled * PART])  # most slots are empty
     return rows
 
 
@@ -169,7 +171,7 @@ def _key_rows(length: int, percent: int, common: np.ndarray):
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, edges = WordReader(SPACED, lower=True), size_edges()
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, size=SLICE_BYTES):
             hashes, text = shingle_sets(reader.read(*text_buffer(batch.column("text"))), length)
             sizes = np.bincount(text, minlength=batch.num_rows)
             nodes = signatures(hashes, text, batch.num_rows)

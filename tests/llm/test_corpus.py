@@ -415,3 +415,16 @@ def test_many_texts_are_scored_and_cut_in_bounded_memory():
 
     assert peak_megabytes(with_columns(ngram_model._score_rows([])), texts) < 90
     assert peak_megabytes(with_columns(repeated_passages._kept_rows), texts) < 90
+
+
+def test_common_shingles_are_counted_in_one_byte_a_slot():
+    texts = pa.array([f"w{k} w{k * 7919} the very same words" for k in range(5000)])
+    ids = pa.array(range(5000), pa.int64())
+    batch = pa.record_batch({"doc_id": ids, "text": texts, "digest": ids})
+    tracemalloc.start()
+    rows = list(near_copies._sets_and_counts(3)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * near_copies.SLOTS
+    table = b"".join(zlib.decompress(part) for part in rows[-1].column("counts").to_pylist())
+    assert max(table) == 255 and sum(table) == 2 * 255 + 2 * 5000  # two shingles are in all texts, two in one text each
